@@ -21,16 +21,30 @@ from saleslake.streaming import clicks, incremental, ingestion
 log = logging.getLogger(__name__)
 
 
-def replay_as_files(df: DataFrame, folder: str, order: list[str], files: int) -> str:
-    """Write ``df`` as ``files`` Parquet files, each holding a consecutive range of ``order``."""
-    df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(folder)
+def replay_as_files(df: DataFrame, folder: str, order_key, files: int) -> str:
+    """Write ``df`` into ``folder`` as ``files`` consecutive ranges of ``order_key``, one after
+    another, so a file-source stream sees them arrive in that order (it orders by file time).
+
+    The range bounds come from one approximate-quantile aggregate; each range is one write.
+    """
+    key = df.withColumn("_k", order_key)
+    probs = [i / files for i in range(1, files)]
+    bounds = key.agg(F.percentile_approx("_k", probs, 10000).alias("b")).first()["b"] or []
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_k") > lo)
+        if hi is not None:
+            cond = cond & (F.col("_k") <= hi)
+        key.filter(cond).drop("_k").coalesce(1).write.mode("append").parquet(folder)
     return folder
 
 
 def checkout_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.scratch_dir(spark, "clicks")
     src = replay_as_files(lake.read_table(spark, data_dir, "clickstream"), f"{root}/incoming",
-                          ["received_at", "seq"], 8)
+                          F.unix_micros("received_at"), 8)
     stream = (spark.readStream.schema(schemas.CLICKSTREAM).option("maxFilesPerTrigger", 1).parquet(src))
     out = clicks.run_checkout_stream(spark, stream, f"{root}/out", f"{root}/checkpoint")
     return clicks.final_counts(spark, out)
@@ -70,7 +84,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw purchases in ingestion order and keep the daily summary current."""
     root = session.scratch_dir(spark, "refresh")
     src = replay_as_files(lake.read_table(spark, data_dir, "purchases"), f"{root}/incoming",
-                          schemas.PARTITION_COLUMNS, 4)
+                          F.concat("year", "month", "day").cast("long"), 4)
     stream = spark.readStream.schema(schemas.PURCHASES).option("maxFilesPerTrigger", 2).parquet(src)
     path = incremental.refresh_summary(spark, stream, f"{root}/store", f"{root}/checkpoint",
                                        DEFAULT_NOW, DEFAULT_AS_OF)

@@ -114,10 +114,12 @@ def conversion_report(spark: SparkSession, files: DataFrame, dst: str) -> DataFr
                                              "source_path")
         rows.write.mode("overwrite").option("compression", "snappy").partitionBy("file_id") \
             .parquet(f"{written}/{source}")
-        frames.append(f"{written}/{source}")
+        frames.append((f"{written}/{source}", T.StructType(
+            [T.StructField("source_path", T.StringType()), *schema.fields,
+             T.StructField("file_id", T.LongType())])))
     stored = None
-    for folder in frames:
-        part = spark.read.parquet(folder).select(
+    for folder, file_schema in frames:
+        part = spark.read.schema(file_schema).parquet(folder).select(
             F.col("file_id").cast("long").alias("file_id"),
             F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_sz"))
         stored = part if stored is None else stored.unionByName(part)
