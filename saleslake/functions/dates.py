@@ -14,10 +14,13 @@ WEEKDAYS_ALPHABETICAL = ["Friday", "Monday", "Saturday", "Sunday", "Thursday", "
 
 
 def parse_business_date(text) -> Column:
-    """Text to DATE when it starts with a valid yyyy-MM-dd (then nothing, or ' '/'T' and more)."""
+    """Text to DATE when it starts with a valid yyyy-MM-dd (then nothing, or ' '/'T' and more).
+
+    The pattern fixes the shape, so a plain cast of the first ten characters (NULL for an
+    impossible day such as 2023-02-29) parses it without a formatter.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(DATE_TEXT_PATTERN),
-                  F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_TEXT_PATTERN), F.substring(text, 1, 10).try_cast("date"))
 
 
 def day_name(d) -> Column:

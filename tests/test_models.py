@@ -109,3 +109,22 @@ def test_correlations_are_symmetric_and_null_for_constants(spark):
     assert got[("a", "b")] == pytest.approx(1.0) and got[("a", "b")] == got[("b", "a")]
     assert got[("a", "c")] is None and got[("c", "c")] is None and got[("a", "a")] == 1.0
     assert len(got) == 9 and all(x is None or -1 <= x <= 1 for x in got.values())
+
+
+@pytest.mark.parametrize("n,accuracy", [(1, 20000), (7, 20000), (5000, 50), (20000, 100)])
+def test_bracketed_quantiles_equal_exact_percentile(spark, n, accuracy):
+    from saleslake.functions import stats
+    rnd = random.Random(n)
+    # Heavy ties (a third of the rows share one value) plus spread values.
+    vals = [rnd.choice([1.0, 2.0, 3.0, 3.0, 3.0, rnd.random() * 1000]) for _ in range(n)]
+    df = spark.createDataFrame([(v, i % 3) for i, v in enumerate(vals)], "v double, g int")
+    probs = [0.0, 0.25, 0.5, 0.95, 1.0]
+    got = stats.exact_quantiles(df, ["v"], probs, accuracy=accuracy).first()
+    want = df.agg(F.percentile("v", probs)).first()[0]
+    assert [got[f"q{i}"] for i in range(len(probs))] == pytest.approx(want, rel=1e-12)
+    by = {r.g: [r[f"q{i}"] for i in range(len(probs))]
+          for r in stats.exact_quantiles(df, ["v"], probs, by=["g"], accuracy=accuracy).collect()}
+    exact = {r.g: r[1] for r in df.groupBy("g").agg(F.percentile("v", probs)).collect()}
+    assert by.keys() == exact.keys()
+    for g in exact:
+        assert by[g] == pytest.approx(exact[g], rel=1e-12)
