@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from saleslake.plans import customers, customers_sql, modeling, sales, sales_sql, stream_jobs, stream_sql
+from saleslake.plans import (customers, customers_sql, graph_jobs, lake_jobs, lake_sql, model_sql, modeling, sales,
+                             sales_sql, stream_jobs, stream_sql)
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -44,6 +45,12 @@ CASES = [
     (stream_jobs.ingestion_metrics, stream_sql.INGESTION_METRICS_SQL),
     (modeling.null_profile, stream_sql.NULL_PROFILE_SQL),
     (modeling.clv_train_test_split, stream_sql.CLV_TRAIN_TEST_SPLIT_SQL),
+    (modeling.rfm_scores, model_sql.RFM_SCORES_SQL),
+    (modeling.clv_target, model_sql.CLV_TARGET_SQL),
+    (modeling.clv_histogram, model_sql.CLV_HISTOGRAM_SQL),
+    (graph_jobs.referral_graph, lake_sql.REFERRAL_GRAPH_SQL),
+    (graph_jobs.referral_communities, lake_sql.REFERRAL_COMMUNITIES_SQL),
+    (lake_jobs.normalize_column_types, lake_sql.NORMALIZE_COLUMN_TYPES_SQL),
 ]
 
 # Jobs that write partitioned tables; checked once, on the smallest scale.
@@ -52,6 +59,8 @@ WRITING_CASES = [
     (sales.basic_sales_etl, sales_sql.BASIC_SALES_ETL_SQL),
     (customers.sales_for_ingestion_day, customers_sql.SALES_FOR_INGESTION_DAY_SQL),
     (stream_jobs.refresh_daily_summary, stream_sql.REFRESH_DAILY_SUMMARY_SQL),
+    (lake_jobs.land_sales_batches, lake_sql.LAND_SALES_BATCHES_SQL),
+    (lake_jobs.register_lake_tables, lake_sql.REGISTER_LAKE_TABLES_SQL),
 ]
 
 
