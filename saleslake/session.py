@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,28 @@ def size_input_splits(spark: SparkSession, input_bytes: int, min_split: int = 1
     return split
 
 
+@contextmanager
+def scoped_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply runtime SQL settings for the duration of one step, then restore the old values."""
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Partitioned writes: adaptive execution coalesces toward the cluster's parallelism without a
+# size floor, so a small table with many date folders is still written by every core (file
+# count, not bytes, is its cost); large inputs are sized by the advisory partition size as usual.
+WRITE_CONF = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

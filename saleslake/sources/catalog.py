@@ -26,7 +26,7 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     full = f"`{database}`.`{name}`"
-    log_schema_drift(spark, name, path, schema, fmt)
+    log_schema_drift(spark, name, path, schema, fmt, partition_by)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {full} ({_ddl(schema)}) USING {fmt}{part} LOCATION '{path}'")
@@ -42,8 +42,11 @@ def refresh_partitions(spark: SparkSession, name: str, database: str = "saleslak
 
 
 def log_schema_drift(spark: SparkSession, name: str, path: str, schema: StructType,
-                     fmt: str = "parquet") -> list[str]:
-    """Log (and return) how the files' schema differs from the declared one."""
+                     fmt: str = "parquet", partition_by: Sequence[str] = ()) -> list[str]:
+    """Log (and return) how the files' schema differs from the declared one.
+
+    Partition columns are compared by name only: their values live in folder names.
+    """
     try:
         found = spark.read.format(fmt).option("mergeSchema", True).load(path).schema
     except Exception as exc:
@@ -54,7 +57,7 @@ def log_schema_drift(spark: SparkSession, name: str, path: str, schema: StructTy
     drift = [f"missing in files: {c}" for c in declared if c not in actual]
     drift += [f"extra in files: {c}" for c in actual if c not in declared]
     drift += [f"type of {c}: files {actual[c]}, table {declared[c]}"
-              for c in declared if c in actual and actual[c] != declared[c]]
+              for c in declared if c in actual and actual[c] != declared[c] and c not in partition_by]
     for d in drift:
         log.warning("table %s schema drift: %s", name, d)
     return drift

@@ -105,7 +105,10 @@ def conversion_report(spark: SparkSession, files: DataFrame, dst: str) -> DataFr
     Each file's rows are written as their own Parquet output (partitioned by file id), so the
     bytes after conversion are read from the written files' metadata.
     """
-    parsed = parse_records(files.select("file_id", "path", "source", "format", "body")).cache()
+    # Parse once into a staging table; the per-source conversions and the report read it.
+    parse_records(files.select("file_id", "path", "source", "format", "body")) \
+        .write.mode("overwrite").parquet(f"{dst}/parsed")
+    parsed = spark.read.parquet(f"{dst}/parsed")
     written = f"{dst}/by_file"
     frames = []
     for source, schema in SOURCE_SCHEMAS.items():

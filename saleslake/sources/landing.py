@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake import schemas
+from saleslake import schemas, session
 
 LANDING_FORMATS = ("json", "csv")
 
@@ -22,10 +22,11 @@ def land_batches(df: DataFrame, root: str, source: str = "sales", fmt: str = "js
     path = f"{root.rstrip('/')}/source={source}"
     writer = (df.hint("rebalance", *schemas.PARTITION_COLUMNS).write.mode("append")
               .partitionBy(*schemas.PARTITION_COLUMNS))
-    if fmt == "json":
-        writer.option("ignoreNullFields", False).json(path)
-    else:
-        writer.option("header", True).option("escape", '"').csv(path)
+    with session.scoped_conf(df.sparkSession, session.WRITE_CONF):
+        if fmt == "json":
+            writer.option("ignoreNullFields", False).json(path)
+        else:
+            writer.option("header", True).option("escape", '"').csv(path)
     return path
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from saleslake import session
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
@@ -22,16 +24,26 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
               .option("maxRecordsPerFile", max_records_per_file)
               .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
               .partitionBy(*by))
-    writer.parquet(path)
+    with session.scoped_conf(df.sparkSession, session.WRITE_CONF):
+        writer.parquet(path)
     return path
 
 
-def read_partitioned_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a partitioned Parquet table; with ``schema`` partition values keep their declared types."""
+def read_partitioned_parquet(spark: SparkSession, path: str, schema: StructType | None = None,
+                             text_partitions: Sequence[str] = ("year", "month", "day")) -> DataFrame:
+    """Read a partitioned Parquet table with partition values kept as written.
+
+    With ``schema`` every column takes its declared type. Without it the file schema is used and
+    the ``text_partitions`` columns are declared as strings, so '03' stays '03' whatever the
+    session's partition type inference says.
+    """
     reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    if schema is None:
+        inferred = reader.parquet(path).schema
+        parts = [c for c in text_partitions if c in inferred.fieldNames()]
+        schema = StructType([f for f in inferred.fields if f.name not in parts]
+                            + [StructField(c, StringType()) for c in parts])
+    return reader.schema(schema).parquet(path)
 
 
 def export_csv(df: DataFrame, path: str) -> str:

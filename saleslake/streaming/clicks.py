@@ -64,6 +64,6 @@ def final_counts(spark: SparkSession, out: str) -> DataFrame:
     """The latest count of every (window_start, user_id) written by the stream."""
     updates = spark.read.parquet(f"{out}/updates")
     latest = updates.groupBy("window_start", "user_id").agg(
-        F.max_by(F.struct("window_end", "checkout_count"), "batch_id").alias("r"))
+        F.max_by(F.struct("window_end", "checkout_count"), F.col("batch_id").cast("long")).alias("r"))
     return latest.select("window_start", F.col("r.window_end").alias("window_end"), "user_id",
                          F.col("r.checkout_count").alias("checkout_count"))
