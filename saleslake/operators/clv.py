@@ -178,3 +178,13 @@ def clv_vs_segment(df: DataFrame) -> DataFrame:
     return joined.select("customer_id", "segment_label", "predicted_clv", "segment_avg_clv",
                          F.when(F.col("segment_avg_clv") != 0,
                                 F.col("predicted_clv") / F.col("segment_avg_clv")).alias("clv_vs_segment_avg"))
+
+
+def save_model(model: PipelineModel, path: str) -> str:
+    """Persist a fitted model for later batch scoring (overwrites ``path``)."""
+    model.write().overwrite().save(path)
+    return path
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,8 +125,7 @@ def run_clv_job(spark: SparkSession, tx: DataFrame, out_root: str, as_of: dt.dat
     data.write.mode("overwrite").parquet(data_path)
     data = spark.read.parquet(data_path)
     model = clv.train_clv_model(data.filter(F.col("split") == "train"))
-    model_path = f"{out_root}/clv_model"
-    model.write().overwrite().save(model_path)
+    model_path = clv.save_model(model, f"{out_root}/clv_model")
     scored = clv.predict_clv(model, data)
     metrics = clv.regression_metrics(scored)
     for row in metrics.collect():
@@ -147,18 +145,18 @@ def clv_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_clv_job(spark, sales.enriched(spark, data_dir), session.scratch_dir(spark, "clv"))
-    model = PipelineModel.load(out["model"])
+    model = clv.load_model(out["model"])
     return clv.regression_metrics(clv.predict_clv(model, spark.read.parquet(out["data"]))) \
         .orderBy(F.col("split").desc())
 
 
 def clv_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_clv_job(spark, sales.enriched(spark, data_dir), session.scratch_dir(spark, "clv"))
-    return clv.feature_importance(spark, PipelineModel.load(out["model"]))
+    return clv.feature_importance(spark, clv.load_model(out["model"]))
 
 
 def score_customers_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved forest and score every customer of the feature table."""
     out = run_clv_job(spark, sales.enriched(spark, data_dir), session.scratch_dir(spark, "clv"))
-    model = PipelineModel.load(out["model"])
+    model = clv.load_model(out["model"])
     return clv.predict_clv(model, spark.read.parquet(out["data"])).select("customer_id", "predicted_clv")

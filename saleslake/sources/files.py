@@ -72,3 +72,30 @@ def read_date_range(spark: SparkSession, root: str, start: dt.date, end: dt.date
     df = read_partitioned(spark, root, schema=schema)
     d = partition_date()
     return df.filter(d.between(F.lit(start), F.lit(end)))
+
+
+def convert_to_parquet(spark: SparkSession, src: str, fmt: str, dst: str,
+                       date_cols: Sequence[str] = ("date", "signup_date"),
+                       schema: StructType | None = None) -> str:
+    """Convert CSV (header) or JSON-array files under ``src`` to Snappy Parquet at ``dst``.
+
+    Text columns named in ``date_cols`` become dates when they read as yyyy-MM-dd (else NULL);
+    the source files are left untouched.
+    """
+    fmt = fmt.lower()
+    if fmt == "csv":
+        df = read_csv(spark, src, schema)
+    elif fmt == "json":
+        df = read_json(spark, src, schema, multiline=True)
+    else:
+        raise ValueError(f"unsupported source format {fmt!r}; use 'csv' or 'json'")
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if f.name in date_cols and f.dataType.simpleString() == "string":
+            c = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
+        elif f.name in date_cols and f.dataType.simpleString() == "timestamp":
+            c = F.to_date(c)
+        cols.append(c.alias(f.name))
+    df.select(*cols).write.mode("overwrite").option("compression", "snappy").parquet(dst)
+    return dst

@@ -88,3 +88,23 @@ def test_checkout_stream_equals_batch_and_restart_adds_nothing(spark):
     clicks.run_checkout_stream(spark, stream, os.path.join(root, "out"), os.path.join(root, "ckpt"))
     assert sorted(map(tuple, clicks.final_counts(spark, os.path.join(root, "out")).collect())) == want
     assert spark.read.parquet(os.path.join(root, "out", "quarantine")).count() == 1
+
+
+def test_convert_to_parquet_round_trip(spark):
+    root = tempfile.mkdtemp(prefix="saleslake-k4-")
+    os.makedirs(os.path.join(root, "csv"))
+    os.makedirs(os.path.join(root, "json"))
+    # Made-up product and customer files for the test.
+    with open(os.path.join(root, "csv", "p.csv"), "w") as fh:
+        fh.write('product_id,name,price,date\nPROD1,"Cable, 2m",4.5,2024-01-02\nPROD2,Lamp,,N/A\n')
+    with open(os.path.join(root, "json", "c.json"), "w") as fh:
+        fh.write('[{"customer_id": "C1", "signup_date": "2023-05-01"}, {"customer_id": "C2", "signup_date": null}]')
+    from saleslake.sources import files
+    files.convert_to_parquet(spark, os.path.join(root, "csv"), "csv", os.path.join(root, "out_csv"))
+    files.convert_to_parquet(spark, os.path.join(root, "json"), "json", os.path.join(root, "out_json"))
+    p = sorted(map(tuple, spark.read.parquet(os.path.join(root, "out_csv")).collect()))
+    assert p == [("PROD1", "Cable, 2m", 4.5, dt.date(2024, 1, 2)), ("PROD2", "Lamp", None, None)]
+    c = sorted(map(tuple, spark.read.parquet(os.path.join(root, "out_json")).collect()))
+    assert c == [("C1", dt.date(2023, 5, 1)), ("C2", None)]
+    with pytest.raises(ValueError):
+        files.convert_to_parquet(spark, root, "xml", os.path.join(root, "x"))
