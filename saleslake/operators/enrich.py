@@ -116,16 +116,20 @@ def add_discount(df: DataFrame) -> DataFrame:
     })
 
 
+def rank_copies(df: DataFrame, keys: Sequence[str] = ("transaction_id",),
+                order: Sequence[str] = ("transaction_date", *DEDUP_TIE_BREAK), out: str = "_rn") -> DataFrame:
+    """Number the copies of each key by ``order`` (ascending, NULLs first); 1 is the kept one."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order if c in df.columns])
+    return df.withColumn(out, F.row_number().over(w))
+
+
 def dedup_transactions(df: DataFrame, keys: Sequence[str] = ("transaction_id",),
                        order: Sequence[str] = ("transaction_date", *DEDUP_TIE_BREAK)) -> DataFrame:
     """Keep one row per key: the first by ``order`` (ascending, NULLs first).
 
     ``row_number() == 1`` lets Spark limit each key's rows before and after the shuffle.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order if c in df.columns])
-    return (df.withColumn("_rn", F.row_number().over(w))
-              .filter(F.col("_rn") == 1)
-              .drop("_rn"))
+    return rank_copies(df, keys, order).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def enrich_sales(sales: DataFrame, now: dt.datetime, dedup: bool = True) -> DataFrame:

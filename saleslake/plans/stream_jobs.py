@@ -88,7 +88,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = spark.readStream.schema(schemas.PURCHASES).option("maxFilesPerTrigger", 2).parquet(src)
     path = incremental.refresh_summary(spark, stream, f"{root}/store", f"{root}/checkpoint",
                                        DEFAULT_NOW, DEFAULT_AS_OF)
-    return writers.read_partitioned_parquet(spark, path).select(*SUMMARY_REFRESH_COLUMNS)
+    return incremental.live_summary(writers.read_partitioned_parquet(spark, path)).select(*SUMMARY_REFRESH_COLUMNS)
 
 
 CURATED_COLUMNS = ["year", "month", "day", "region", "total_transactions", "total_revenue",

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from saleslake import schemas
 from saleslake.operators import enrich, quality, reports
@@ -35,37 +36,53 @@ def refresh_summary(spark: SparkSession, raw_stream: DataFrame, store: str, chec
                     now: dt.datetime, as_of: dt.date) -> str:
     """Keep ``store/enriched`` and ``store/daily_summary`` current as raw sales arrive.
 
-    Per micro-batch: clean the new rows, merge them with the stored rows of the same
-    transaction ids under the global dedup order, rewrite only the enriched partitions that
-    gained or lost a row, and recompute the summary of exactly those partitions from the stored
-    rows (dynamic partition overwrite). Returns the summary folder.
+    Per micro-batch: clean the new rows, rank them together with the stored copies of the same
+    transaction ids under the global dedup order, rewrite only the enriched partitions that hold
+    any of those copies, and recompute the summary of exactly those partitions from the stored
+    rows (dynamic partition overwrite). Every copy is stored, the kept one live and the others
+    marked ``_deleted``: a partition whose copy stops winning still holds that marked row, so it
+    is rewritten rather than left with stale rows; likewise a day left without live sales keeps
+    one summary marker row with zero transactions. Read the results with :func:`live_rows` and
+    :func:`live_summary`. Returns the summary folder.
     """
     enriched_path, summary_path = f"{store}/enriched", f"{store}/daily_summary"
     keys = schemas.PARTITION_COLUMNS
+    stored_schema = StructType([*_enriched_schema().fields, StructField(DELETED, BooleanType())])
+
+    def mark(copies: DataFrame) -> DataFrame:
+        ranked = enrich.rank_copies(copies)
+        return ranked.withColumn(DELETED, F.col("_rn") > 1).drop("_rn")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         new = enrich.enrich_sales(batch.select(*schemas.SALES_COLUMNS), now, dedup=False)
         stage = f"{store}/_staging/batch_id={batch_id}"
         if _exists(spark, enriched_path):
-            stored = writers.read_partitioned_parquet(spark, enriched_path, _enriched_schema())
+            stored = writers.read_partitioned_parquet(spark, enriched_path, stored_schema)
             ids = new.select("transaction_id").distinct()
             old = stored.join(ids, "transaction_id", "left_semi")
-            winners = enrich.dedup_transactions(old.unionByName(new))
-            touched = old.select(*keys).unionByName(winners.select(*keys)).distinct()
+            copies = mark(old.drop(DELETED).unionByName(new))
+            touched = copies.select(*keys).distinct()
             keep = stored.join(touched, keys, "left_semi").join(ids, "transaction_id", "left_anti")
-            rewritten = keep.unionByName(winners)
+            rewritten = keep.unionByName(copies)
         else:
-            rewritten = enrich.dedup_transactions(new)
+            rewritten = mark(new)
             touched = rewritten.select(*keys).distinct()
         # Stage the new partition contents and the touched keys before the table changes.
         touched.write.mode("overwrite").parquet(f"{stage}/partitions")
         rewritten.write.mode("overwrite").parquet(f"{stage}/rows")
-        staged = spark.read.schema(_enriched_schema()).parquet(f"{stage}/rows")
+        staged = spark.read.schema(stored_schema).parquet(f"{stage}/rows")
         parts = spark.read.parquet(f"{stage}/partitions")
         writers.write_partitioned(staged, enriched_path, keys, dynamic=True)
-        fresh = writers.read_partitioned_parquet(spark, enriched_path, _enriched_schema())
+        fresh = live_rows(writers.read_partitioned_parquet(spark, enriched_path, stored_schema))
         summary = reports.daily_summary(fresh.join(parts, keys, "left_semi"), as_of)
-        writers.write_partitioned(summary, summary_path, keys, dynamic=True)
+        # A touched day left without live sales gets one marker row, so its partition is
+        # overwritten too; readers skip rows with no transactions.
+        emptied = parts.join(fresh.select(*keys), keys, "left_anti").distinct()
+        markers = emptied.select(*keys, *[
+            (F.lit(0).cast(f.dataType) if f.name == "total_transactions" else
+             F.lit(as_of).cast("date") if f.name == "processing_date" else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in summary.schema.fields if f.name not in keys])
+        writers.write_partitioned(summary.unionByName(markers), summary_path, keys, dynamic=True)
 
     q = (raw_stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(merge_batch).trigger(availableNow=True).start())
@@ -73,6 +90,19 @@ def refresh_summary(spark: SparkSession, raw_stream: DataFrame, store: str, chec
     return summary_path
 
 
+DELETED = "_deleted"
+
+
+def live_rows(stored: DataFrame) -> DataFrame:
+    """The kept copy of every transaction in an incrementally maintained enriched store."""
+    return stored.filter(~F.col(DELETED)).drop(DELETED)
+
+
+def live_summary(summary: DataFrame) -> DataFrame:
+    """Summary rows of an incrementally maintained summary, without emptied-day markers."""
+    return summary.filter(F.col("total_transactions") > 0)
+
+
 def _enriched_schema():
     from saleslake.plans.sales import enriched_schema
     return enriched_schema()

@@ -108,3 +108,28 @@ def test_convert_to_parquet_round_trip(spark):
     assert c == [("C1", dt.date(2023, 5, 1)), ("C2", None)]
     with pytest.raises(ValueError):
         files.convert_to_parquet(spark, root, "xml", os.path.join(root, "x"))
+
+
+def test_refresh_rewrites_a_partition_whose_only_copy_stops_winning(spark):
+    from saleslake.plans import DEFAULT_AS_OF, DEFAULT_NOW
+    from saleslake.operators import enrich, reports
+    from saleslake.sources import writers
+    from saleslake.streaming import incremental
+    root = tempfile.mkdtemp(prefix="saleslake-refresh-")
+    # Day 05 holds only T1 dated 2024-01-05; a later load on day 09 brings an earlier-dated copy.
+    first = [("T1", "2024-01-05", None, "C1", "P1", 1, 5.0, 5.0, "US-EAST", "paypal", "2024", "01", "05"),
+             ("T2", "2024-01-06", None, "C2", "P2", 2, 3.0, 6.0, "US-WEST", "paypal", "2024", "01", "06")]
+    second = [("T1", "2024-01-04", None, "C1", "P1", 1, 5.0, 5.0, "US-EAST", "paypal", "2024", "01", "09")]
+    os.makedirs(os.path.join(root, "in"))
+    spark.createDataFrame(first, schemas.PURCHASES).coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+    stream = spark.readStream.schema(schemas.PURCHASES).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "in"))
+    incremental.refresh_summary(spark, stream, os.path.join(root, "store"), os.path.join(root, "ckpt"), DEFAULT_NOW, DEFAULT_AS_OF)
+    spark.createDataFrame(second, schemas.PURCHASES).coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+    stream = spark.readStream.schema(schemas.PURCHASES).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "in"))
+    path = incremental.refresh_summary(spark, stream, os.path.join(root, "store"), os.path.join(root, "ckpt"), DEFAULT_NOW, DEFAULT_AS_OF)
+    cols = ["year", "month", "day", "region", "total_transactions"]
+    got = sorted(map(tuple, incremental.live_summary(writers.read_partitioned_parquet(spark, path)).select(*cols).collect()))
+    everything = spark.createDataFrame(first + second, schemas.PURCHASES)
+    want = sorted(map(tuple, reports.daily_summary(enrich.enrich_sales(everything, DEFAULT_NOW), DEFAULT_AS_OF).select(*cols).collect()))
+    assert want == [("2024", "01", "06", "US-WEST", 1), ("2024", "01", "09", "US-EAST", 1)]
+    assert got == want
