@@ -133,3 +133,18 @@ def test_refresh_rewrites_a_partition_whose_only_copy_stops_winning(spark):
     want = sorted(map(tuple, reports.daily_summary(enrich.enrich_sales(everything, DEFAULT_NOW), DEFAULT_AS_OF).select(*cols).collect()))
     assert want == [("2024", "01", "06", "US-WEST", 1), ("2024", "01", "09", "US-EAST", 1)]
     assert got == want
+
+
+def test_ingestion_metrics_stream_equals_batch(spark, sf_small):
+    from saleslake.plans.stream_jobs import replay_as_files
+    from saleslake.sources import lake
+    from saleslake.streaming import ingestion
+    runs = lake.read_table(spark, sf_small, "ingest_runs")
+    root = tempfile.mkdtemp(prefix="saleslake-runs-")
+    replay_as_files(runs, os.path.join(root, "in"), F.unix_micros("started_at"), 3)
+    stream = spark.readStream.schema(schemas.INGEST_RUNS).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "in"))
+    out = ingestion.run_metrics_stream(stream, os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    cols = ["window_start", "window_end", "runs", "records_ingested", "errors", "avg_duration_ms", "error_rate", "alert"]
+    got = sorted(map(tuple, ingestion.latest_metrics(spark, out).select(*cols).collect()))
+    want = sorted(map(tuple, ingestion.ingestion_metrics(runs).select(*cols).collect()))
+    assert got == want and len(want) > 0
