@@ -63,8 +63,17 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         aggs += [F.count_if(x < a).alias(f"_lt{i}"), F.count_if(x == a).alias(f"_ea{i}"),
                  F.count_if(x <= b).alias(f"_le{i}"), F.count_if(x == b).alias(f"_eb{i}"),
                  F.array_sort(F.collect_list(F.when((x > a) & (x < b), x))).alias(f"_in{i}")]
-    # One bracket row per group; adaptive execution broadcasts it when it is small.
-    counted = values.join(brackets, keys).groupBy(*keys, "_n", "_ab").agg(*aggs)
+    if by:
+        # One bracket row per group; adaptive execution broadcasts it when it is small.
+        joined = values.join(brackets, keys)
+    else:
+        # Without groups the brackets are one row per column: hand them to every value as a
+        # scalar map keyed by column name instead of joining.
+        table = brackets.agg(F.map_from_entries(F.collect_list(
+            F.struct("feature", F.struct("_n", "_ab")))).alias("m")).scalar()
+        joined = values.withColumn("_b", table).withColumn("_b", F.element_at(F.col("_b"), F.col("feature"))) \
+            .select(*keys, "_x", F.col("_b._n").alias("_n"), F.col("_b._ab").alias("_ab"))
+    counted = joined.groupBy(*keys, "_n", "_ab").agg(*aggs)
     out = [*[F.col(k) for k in keys]]
     for i, q in enumerate(probs):
         out.append(_interpolate(i, q).alias(f"q{i}"))
