@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from saleslake import schemas
 from saleslake.functions import money
 from saleslake.operators import enrich, quality
