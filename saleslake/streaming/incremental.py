@@ -59,22 +59,29 @@ def refresh_summary(spark: SparkSession, raw_stream: DataFrame, store: str, chec
         if _exists(spark, enriched_path):
             stored = writers.read_partitioned_parquet(spark, enriched_path, stored_schema)
             ids = new.select("transaction_id").distinct()
-            old = stored.join(ids, "transaction_id", "left_semi")
+            # Find the days holding earlier copies from the id column alone, then read whole
+            # rows only from those days and the batch's own days (partition filters on the scan).
+            holding = stored.select("transaction_id", *keys).join(ids, "transaction_id", "left_semi") \
+                .select(*keys).distinct()
+            touched = holding.unionByName(new.select(*keys)).distinct()
+            touched.write.mode("overwrite").parquet(f"{stage}/partitions")
+            local = stored.filter(_in_days(spark.read.parquet(f"{stage}/partitions"), keys))
+            old = local.join(ids, "transaction_id", "left_semi")
             copies = mark(old.drop(DELETED).unionByName(new))
-            touched = copies.select(*keys).distinct()
-            keep = stored.join(touched, keys, "left_semi").join(ids, "transaction_id", "left_anti")
+            keep = local.join(ids, "transaction_id", "left_anti")
             rewritten = keep.unionByName(copies)
         else:
             rewritten = mark(new)
             touched = rewritten.select(*keys).distinct()
-        # Stage the new partition contents and the touched keys before the table changes.
-        touched.write.mode("overwrite").parquet(f"{stage}/partitions")
+            touched.write.mode("overwrite").parquet(f"{stage}/partitions")
+        # Stage the new partition contents before the table changes.
         rewritten.write.mode("overwrite").parquet(f"{stage}/rows")
         staged = spark.read.schema(stored_schema).parquet(f"{stage}/rows")
         parts = spark.read.parquet(f"{stage}/partitions")
         writers.write_partitioned(staged, enriched_path, keys, dynamic=True)
-        fresh = live_rows(writers.read_partitioned_parquet(spark, enriched_path, stored_schema))
-        summary = reports.daily_summary(fresh.join(parts, keys, "left_semi"), as_of)
+        fresh = live_rows(writers.read_partitioned_parquet(spark, enriched_path, stored_schema)
+                          .filter(_in_days(parts, keys)))
+        summary = reports.daily_summary(fresh, as_of)
         # A touched day left without live sales gets one marker row, so its partition is
         # overwritten too; readers skip rows with no transactions.
         emptied = parts.join(fresh.select(*keys), keys, "left_anti").distinct()
@@ -93,6 +100,16 @@ def refresh_summary(spark: SparkSession, raw_stream: DataFrame, store: str, chec
 DELETED = "_deleted"
 
 
+def _in_days(parts: DataFrame, keys) -> "F.Column":
+    """A filter on the partition columns keeping exactly the days listed in ``parts``.
+
+    The touched days of one micro-batch are at most one per calendar day, so they are read to
+    the driver and become a literal partition filter: the scan opens only those folders.
+    """
+    days = sorted({"/".join(r) for r in parts.select(*keys).collect()})
+    return F.concat_ws("/", *keys).isin(days) if days else F.lit(False)
+
+
 def live_rows(stored: DataFrame) -> DataFrame:
     """The kept copy of every transaction in an incrementally maintained enriched store."""
     return stored.filter(~F.col(DELETED)).drop(DELETED)
