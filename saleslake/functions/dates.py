@@ -23,12 +23,28 @@ def parse_business_date(text) -> Column:
     return F.when(text.rlike(DATE_TEXT_PATTERN), F.substring(text, 1, 10).try_cast("date"))
 
 
+# English weekday names by Spark's dayofweek (1 = Sunday) and month names by month number.
+WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+          "October", "November", "December"]
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _lookup(names: list[str], position: Column) -> Column:
+    """The name at a 1-based position; NULL for a NULL position (checked explicitly)."""
+    return F.when(position.isNotNull(), F.try_element_at(F.array(*[F.lit(n) for n in names]), position))
+
+
 def day_name(d) -> Column:
-    return F.date_format(d, "EEEE")
+    """English weekday name of a date (a table lookup; no per-row formatting)."""
+    return _lookup(WEEKDAYS, F.dayofweek(_col(d)))
 
 
 def month_name(d) -> Column:
-    return F.date_format(d, "MMMM")
+    return _lookup(MONTHS, F.month(_col(d)))
 
 
 def is_weekend(d) -> Column:
@@ -44,5 +60,5 @@ def weekday_alpha_rank(name) -> Column:
 
 
 def weekday_from_rank(rank) -> Column:
-    rank = F.col(rank) if isinstance(rank, str) else rank
-    return F.try_element_at(F.array(*[F.lit(n) for n in WEEKDAYS_ALPHABETICAL]), rank + 1)
+    """Inverse of :func:`weekday_alpha_rank`; NULL for a NULL rank."""
+    return _lookup(WEEKDAYS_ALPHABETICAL, _col(rank) + 1)

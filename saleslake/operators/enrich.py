@@ -42,45 +42,31 @@ def timestamp_text(now: dt.datetime) -> str:
     return text
 
 
-def add_processing_metadata(df: DataFrame, now: dt.datetime) -> DataFrame:
+def processing_columns(now: dt.datetime) -> dict[str, Column]:
     """``processing_timestamp`` and ``processing_date`` of this run, both as text."""
-    return df.withColumns({
-        "processing_timestamp": F.lit(timestamp_text(now)),
-        "processing_date": F.lit(now.strftime("%Y-%m-%d")),
-    })
+    return {"processing_timestamp": F.lit(timestamp_text(now)),
+            "processing_date": F.lit(now.strftime("%Y-%m-%d"))}
 
 
-def add_transaction_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("transaction_date", dates.parse_business_date("date"))
-
-
-def add_calendar(df: DataFrame) -> DataFrame:
-    """Parsed ``transaction_date`` (if missing) plus weekday, weekend flag and month name."""
-    if "transaction_date" not in df.columns:
-        df = add_transaction_date(df)
-    d = F.col("transaction_date")
-    return df.withColumns({
-        "day_of_week": dates.day_name(d),
-        "is_weekend": dates.is_weekend(d),
-        "month_name": dates.month_name(d),
-    })
+def calendar_columns(d: Column) -> dict[str, Column]:
+    """Weekday name, weekend flag (false for NULL) and month name of date ``d``."""
+    return {"day_of_week": dates.day_name(d), "is_weekend": dates.is_weekend(d),
+            "month_name": dates.month_name(d)}
 
 
 def _calculated_cents() -> Column:
     return F.round(F.col("quantity") * F.col("unit_price") * 100).cast("long")
 
 
-def validate_amount(df: DataFrame) -> DataFrame:
+def validation_columns() -> dict[str, Column]:
     """``calculated_total`` (quantity x price, half-up to cents) and ``amount_validation``.
 
     The charged total is compared with it in whole cents, so one cent off is always a mismatch.
     """
     calc = _calculated_cents()
-    return df.withColumns({
-        "calculated_total": money.dollars(calc),
-        "amount_validation": F.when(money.cents("total_amount") == calc, F.lit("VALID"))
-                              .otherwise(F.lit("MISMATCH")),
-    })
+    return {"calculated_total": money.dollars(calc),
+            "amount_validation": F.when(money.cents("total_amount") == calc, F.lit("VALID"))
+                                  .otherwise(F.lit("MISMATCH"))}
 
 
 def band(value: Column, bands: Sequence[tuple[float, str]], top: str, inclusive: bool = False) -> Column:
@@ -92,17 +78,15 @@ def band(value: Column, bands: Sequence[tuple[float, str]], top: str, inclusive:
     return expr.otherwise(F.lit(top))
 
 
-def add_revenue_category(df: DataFrame) -> DataFrame:
-    return df.withColumn("revenue_category",
-                         band(F.col("total_amount"), REVENUE_BANDS, REVENUE_TOP_BAND))
+def revenue_category() -> Column:
+    return band(F.col("total_amount"), REVENUE_BANDS, REVENUE_TOP_BAND)
 
 
-def add_order_size(df: DataFrame) -> DataFrame:
-    return df.withColumn("order_size",
-                         band(F.col("quantity"), ORDER_SIZE_BANDS, ORDER_SIZE_TOP_BAND, inclusive=True))
+def order_size() -> Column:
+    return band(F.col("quantity"), ORDER_SIZE_BANDS, ORDER_SIZE_TOP_BAND, inclusive=True)
 
 
-def add_discount(df: DataFrame) -> DataFrame:
+def discount_columns() -> dict[str, Column]:
     """``discount_amount`` (negative for an overcharge) and ``discount_percentage``.
 
     The percentage is the discount over the calculated total, half-up to two places, and 0
@@ -110,10 +94,39 @@ def add_discount(df: DataFrame) -> DataFrame:
     """
     calc = _calculated_cents()
     disc = calc - money.cents("total_amount")
-    return df.withColumns({
-        "discount_amount": money.dollars(disc),
-        "discount_percentage": F.when(calc > 0, money.pct2(disc, calc)).otherwise(F.lit(0.0)),
-    })
+    return {"discount_amount": money.dollars(disc),
+            "discount_percentage": F.when(calc > 0, money.pct2(disc, calc)).otherwise(F.lit(0.0))}
+
+
+def add_processing_metadata(df: DataFrame, now: dt.datetime) -> DataFrame:
+    return df.withColumns(processing_columns(now))
+
+
+def add_transaction_date(df: DataFrame) -> DataFrame:
+    return df.withColumn("transaction_date", dates.parse_business_date("date"))
+
+
+def add_calendar(df: DataFrame) -> DataFrame:
+    """Parsed ``transaction_date`` (if missing) plus weekday, weekend flag and month name."""
+    if "transaction_date" not in df.columns:
+        df = add_transaction_date(df)
+    return df.withColumns(calendar_columns(F.col("transaction_date")))
+
+
+def validate_amount(df: DataFrame) -> DataFrame:
+    return df.withColumns(validation_columns())
+
+
+def add_revenue_category(df: DataFrame) -> DataFrame:
+    return df.withColumn("revenue_category", revenue_category())
+
+
+def add_order_size(df: DataFrame) -> DataFrame:
+    return df.withColumn("order_size", order_size())
+
+
+def add_discount(df: DataFrame) -> DataFrame:
+    return df.withColumns(discount_columns())
 
 
 def rank_copies(df: DataFrame, keys: Sequence[str] = ("transaction_id",),
@@ -127,7 +140,8 @@ def dedup_transactions(df: DataFrame, keys: Sequence[str] = ("transaction_id",),
                        order: Sequence[str] = ("transaction_date", *DEDUP_TIE_BREAK)) -> DataFrame:
     """Keep one row per key: the first by ``order`` (ascending, NULLs first).
 
-    ``row_number() == 1`` lets Spark limit each key's rows before and after the shuffle.
+    ``row_number() == 1`` lets Spark limit each key's rows before and after the shuffle, so even
+    a transaction id delivered millions of times is cut down on the map side.
     """
     return rank_copies(df, keys, order).filter(F.col("_rn") == 1).drop("_rn")
 
@@ -135,18 +149,24 @@ def dedup_transactions(df: DataFrame, keys: Sequence[str] = ("transaction_id",),
 def enrich_sales(sales: DataFrame, now: dt.datetime, dedup: bool = True) -> DataFrame:
     """The full sales ETL transform: clean, deduplicate, then add the derived columns.
 
-    Output columns follow :data:`saleslake.schemas.ENRICHED_COLUMNS`.
+    Output columns follow :data:`saleslake.schemas.ENRICHED_COLUMNS`. The derived columns are
+    produced by one projection after the deduplication.
     """
-    df = add_transaction_date(quality.clean_sales(sales).select(*schemas.SALES_COLUMNS))
+    df = quality.clean_sales(sales).select(
+        *schemas.SALES_COLUMNS, dates.parse_business_date("date").alias("transaction_date"))
     if dedup:
         df = dedup_transactions(df)
-    df = add_processing_metadata(df, now)
-    df = add_calendar(df)
-    df = validate_amount(df)
-    df = add_revenue_category(df)
-    df = add_order_size(df)
-    df = add_discount(df)
-    return df.select(*schemas.ENRICHED_COLUMNS)
+    derived = {
+        **processing_columns(now),
+        "transaction_date": F.col("transaction_date"),
+        **calendar_columns(F.col("transaction_date")),
+        **validation_columns(),
+        "revenue_category": revenue_category(),
+        "order_size": order_size(),
+        **discount_columns(),
+    }
+    return df.select(*schemas.SALES_COLUMNS, *[derived[c].alias(c) for c in schemas.ENRICHED_COLUMNS
+                                               if c not in schemas.SALES_COLUMNS])
 
 
 def add_lineage(df: DataFrame, as_of: dt.date, source: str = "raw_sales_parquet") -> DataFrame:

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.ui.enabled": "false",
+    # Call-site capture for error messages costs a JVM round trip per DataFrame call.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -35,7 +37,7 @@ def get_session(app_name: str = "saleslake", master: str | None = None,
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the runtime-settable defaults to an existing session."""
     for key, value in DEFAULT_CONF.items():
-        if key == "spark.ui.enabled":
+        if key in ("spark.ui.enabled", "spark.python.sql.dataFrameDebugging.enabled"):
             continue
         spark.conf.set(key, value)
 

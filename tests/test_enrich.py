@@ -95,3 +95,11 @@ def test_empty_input_gives_one_row_of_zeros(spark):
     m = quality.quality_metrics(frame(spark, [])).first()
     assert tuple(m) == (0, 0, 0, 0, 0)
     assert enrich.enrich_sales(frame(spark, []), NOW).columns == schemas.ENRICHED_COLUMNS
+
+
+def test_weekday_helpers_keep_null(spark):
+    from saleslake.functions import dates
+    df = spark.createDataFrame([(None,), (dt.date(2024, 11, 16),)], "d date")
+    got = df.select(dates.day_name("d").alias("n"), dates.month_name("d").alias("m"),
+                    dates.weekday_from_rank(dates.weekday_alpha_rank(dates.day_name("d"))).alias("r")).collect()
+    assert [tuple(r) for r in got] == [(None, None, None), ("Saturday", "November", "Saturday")]
