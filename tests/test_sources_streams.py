@@ -148,3 +148,29 @@ def test_ingestion_metrics_stream_equals_batch(spark, sf_small):
     got = sorted(map(tuple, ingestion.latest_metrics(spark, out).select(*cols).collect()))
     want = sorted(map(tuple, ingestion.ingestion_metrics(runs).select(*cols).collect()))
     assert got == want and len(want) > 0
+
+
+def test_checkout_stream_late_event_bounds(spark):
+    base = dt.datetime(2024, 1, 1, 0, 0, 0)
+
+    def event(seq, ts, received):
+        return (seq, received, f'{{"user_id": "U1", "page": "checkout", "ts": "{ts.isoformat()}Z"}}')
+    on_time = [event(i, base + dt.timedelta(seconds=10 * i), base + dt.timedelta(seconds=10 * i + 1)) for i in range(30)]
+    # A checkout arriving five minutes after its event time, once the watermark has passed it.
+    late = [event(100, base + dt.timedelta(seconds=5), base + dt.timedelta(minutes=10))]
+    root = tempfile.mkdtemp(prefix="saleslake-late-")
+    spark.createDataFrame(on_time, schemas.CLICKSTREAM).coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+    stream = spark.readStream.schema(schemas.CLICKSTREAM).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "in"))
+    clicks.run_checkout_stream(spark, stream, os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    spark.createDataFrame(late, schemas.CLICKSTREAM).coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+    stream = spark.readStream.schema(schemas.CLICKSTREAM).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "in"))
+    clicks.run_checkout_stream(spark, stream, os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    got = {(r.window_start, r.user_id): r.checkout_count for r in clicks.final_counts(spark, os.path.join(root, "out")).collect()}
+    every = spark.createDataFrame(on_time + late, schemas.CLICKSTREAM)
+    full = {(r.window_start, r.user_id): r.checkout_count
+            for r in clicks.checkout_counts(clicks.parse_clicks(every)).collect()}
+    punctual = {(r.window_start, r.user_id): r.checkout_count
+                for r in clicks.checkout_counts(clicks.parse_clicks(spark.createDataFrame(on_time, schemas.CLICKSTREAM))).collect()}
+    assert set(got) == set(full)
+    assert all(punctual.get(k, 0) <= got[k] <= full[k] for k in full)
+    assert got[(base, "U1")] == 1  # the late event fell behind the watermark and was dropped
