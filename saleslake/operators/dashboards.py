@@ -212,3 +212,21 @@ def sales_by_segment(sales_segments: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"))
     return agg.select("segment_label", "transactions", money.dollars("_cents").alias("revenue"),
                       "customers")
+
+
+def revenue_by_customer_tier(tx: DataFrame, customers: DataFrame) -> DataFrame:
+    """Transactions, distinct customers, revenue and revenue share per customer tier.
+
+    Sales are first reduced to one row per customer, then joined to the customer dimension
+    (one row per id); unknown customers and versions without a tier fall in the NULL tier.
+    """
+    per_customer = tx.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"),
+                                                 money.sum_cents("total_amount").alias("_cents"))
+    tiers = customers.select("customer_id", "customer_tier")
+    joined = per_customer.join(tiers, "customer_id", "left")
+    agg = joined.groupBy("customer_tier").agg(F.sum("_n").alias("transactions"),
+                                              F.count("customer_id").alias("customers"),
+                                              F.sum("_cents").alias("_cents"))
+    agg = relational.share_of_total(agg, "_cents", "revenue_share")
+    return agg.select("customer_tier", F.col("transactions").cast("long"), F.col("customers").cast("long"),
+                      money.dollars("_cents").alias("revenue"), "revenue_share")

@@ -118,3 +118,8 @@ def sales_for_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = DEFAULT_RANGE
     return files.read_date_range(spark, path, start, end, schema=schemas.PURCHASES) \
         .select(*schemas.SALES_COLUMNS)
+
+
+def revenue_by_customer_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.revenue_by_customer_tier(sales.enriched(spark, data_dir),
+                                               current_customers(spark, data_dir))

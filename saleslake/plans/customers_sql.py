@@ -188,3 +188,14 @@ SALES_FOR_DATE_RANGE_SQL = f"""
 SELECT * FROM purchases
 WHERE try_strptime(year || '-' || month || '-' || day, '%Y-%m-%d') BETWEEN DATE '{DEFAULT_RANGE[0].isoformat()}' AND DATE '{DEFAULT_RANGE[1].isoformat()}'
 """
+
+REVENUE_BY_CUSTOMER_TIER_SQL = _with(f"""
+, per_customer AS (SELECT customer_id, count(*) AS n, {SUM_CENTS} AS c FROM enriched GROUP BY customer_id),
+tiers AS (
+  SELECT cc.customer_tier, CAST(sum(p.n) AS BIGINT) AS transactions, CAST(count(p.customer_id) AS BIGINT) AS customers,
+         sum(p.c) AS c
+  FROM per_customer p LEFT JOIN current_customers cc ON p.customer_id = cc.customer_id
+  GROUP BY cc.customer_tier)
+SELECT customer_tier, transactions, customers, {dollars('c')} AS revenue, {pct2('c', 'sum(c) OVER ()')} AS revenue_share
+FROM tiers
+""").replace("WHERE rn = 1\n)\n, per_customer", "WHERE rn = 1\n), per_customer")

@@ -42,6 +42,7 @@ CASES = [
     (customers.payment_mix, customers_sql.PAYMENT_MIX_SQL),
     (customers.discount_tier_analysis, customers_sql.DISCOUNT_TIER_ANALYSIS_SQL),
     (customers.sales_last_period, customers_sql.SALES_LAST_PERIOD_SQL),
+    (customers.revenue_by_customer_tier, customers_sql.REVENUE_BY_CUSTOMER_TIER_SQL),
     (stream_jobs.ingestion_metrics, stream_sql.INGESTION_METRICS_SQL),
     (modeling.null_profile, stream_sql.NULL_PROFILE_SQL),
     (modeling.clv_train_test_split, stream_sql.CLV_TRAIN_TEST_SPLIT_SQL),
