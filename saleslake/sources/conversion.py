@@ -16,6 +16,8 @@ from saleslake import schemas
 
 # Regex that splits a CSV line on commas outside double quotes.
 CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Line breaks outside double quotes end a record; a quoted field may span lines.
+CSV_RECORD_SPLIT = r'\n(?=(?:[^"]*"[^"]*")*[^"]*$)'
 MAX_CSV_FIELDS = 32
 
 SOURCE_SCHEMAS = {
@@ -27,7 +29,7 @@ SOURCE_SCHEMAS = {
 
 def _csv_records(body: Column) -> Column:
     """Array of string maps, one per record line, or NULL when a line has the wrong field count."""
-    lines = F.filter(F.split(F.regexp_replace(body, "\r\n", "\n"), "\n"), lambda l: l != "")
+    lines = F.filter(F.split(F.regexp_replace(body, "\r\n", "\n"), CSV_RECORD_SPLIT), lambda l: l != "")
     header = F.transform(F.split(lines[0], ","), lambda h: F.trim(h))
     records = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
     csv_schema = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))

@@ -43,6 +43,7 @@ def test_conversion_parses_csv_and_json_and_quarantines_broken_files(spark):
     # a timestamp field and a text quantity, and one truncated JSON file.
     csv_body = ("transaction_id,date,timestamp,customer_id,product_id,quantity,unit_price,total_amount,region,payment_method\n"
                 'TXN000001,2024-01-11,2024-01-11T11:18:00,CUST1,"PROD,1",2,1.5,3.0,US-EAST,paypal\n'
+                'TXN000003,2024-01-11,,CUST3,"PROD\nwith a line break",1,2.0,2.0,US-EAST,paypal\n'
                 "TXN000002,2024-01-11,,CUST2,PROD2,,2.0,,US-WEST,\n")
     json_body = ('[{"transaction_id": "TXN000001", "date": "2024-02-13", "customer_id": "CUST3", '
                  '"product_id": "PROD3", "quantity": "two", "unit_price": 4.25, "total_amount": 8.5, '
@@ -55,7 +56,8 @@ def test_conversion_parses_csv_and_json_and_quarantines_broken_files(spark):
     out = conversion.convert_landed(spark, files, tempfile.mkdtemp(prefix="saleslake-conv-"))
     rows = {(r.source_path, r.transaction_id): r for r in spark.read.parquet(out["sales"]).collect()}
     assert set(rows) == {("raw/sales/a.csv", "TXN000001"), ("raw/sales/a.csv", "TXN000002"),
-                         ("raw/sales/b.json", "TXN000001")}
+                         ("raw/sales/a.csv", "TXN000003"), ("raw/sales/b.json", "TXN000001")}
+    assert rows[("raw/sales/a.csv", "TXN000003")].product_id == "PROD\nwith a line break"
     a1 = rows[("raw/sales/a.csv", "TXN000001")]
     assert a1.product_id == "PROD,1" and a1.quantity == 2 and a1.timestamp == dt.datetime(2024, 1, 11, 11, 18)
     a2 = rows[("raw/sales/a.csv", "TXN000002")]
@@ -64,7 +66,7 @@ def test_conversion_parses_csv_and_json_and_quarantines_broken_files(spark):
     assert b1.quantity is None and b1.unit_price == 4.25 and b1.date == dt.date(2024, 2, 13)
     assert [r.path for r in spark.read.parquet(out["quarantine"]).collect()] == ["raw/sales/c.json"]
     report = {r.path: r for r in conversion.conversion_report(spark, files, tempfile.mkdtemp()).collect()}
-    assert report["raw/sales/a.csv"].rows_in == 2 == report["raw/sales/a.csv"].rows_out
+    assert report["raw/sales/a.csv"].rows_in == 3 == report["raw/sales/a.csv"].rows_out
     assert report["raw/sales/c.json"].rows_in is None and report["raw/sales/c.json"].rows_out == 0
 
 
