@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from saleslake import schemas
 
 # Regex that splits a CSV line on commas outside double quotes.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# Line breaks outside double quotes end a record; a quoted field may span lines.
-CSV_RECORD_SPLIT = r'\n(?=(?:[^"]*"[^"]*")*[^"]*$)'
+CSV_FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# Line breaks outside double quotes end a record; a quoted field may span lines. Only bodies
+# holding a quote need this split; the quantifiers are possessive, so it never backtracks.
+CSV_RECORD_SPLIT = r'\n(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 MAX_CSV_FIELDS = 32
 
 SOURCE_SCHEMAS = {
@@ -29,7 +30,9 @@ SOURCE_SCHEMAS = {
 
 def _csv_records(body: Column) -> Column:
     """Array of string maps, one per record line, or NULL when a line has the wrong field count."""
-    lines = F.filter(F.split(F.regexp_replace(body, "\r\n", "\n"), CSV_RECORD_SPLIT), lambda l: l != "")
+    text = F.regexp_replace(body, "\r\n", "\n")
+    parts = F.when(text.contains('"'), F.split(text, CSV_RECORD_SPLIT)).otherwise(F.split(text, "\n"))
+    lines = F.filter(parts, lambda l: l != "")
     header = F.transform(F.split(lines[0], ","), lambda h: F.trim(h))
     records = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
     csv_schema = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
@@ -39,7 +42,11 @@ def _csv_records(body: Column) -> Column:
         values = F.array(*[parsed.getField(f"c{i}") for i in range(MAX_CSV_FIELDS)])
         return F.map_from_arrays(header, F.slice(values, 1, F.size(header)))
 
-    bad = F.exists(records, lambda l: F.size(F.split(l, CSV_FIELD_SPLIT)) != F.size(header))
+    def field_count(line):
+        return F.when(line.contains('"'), F.size(F.split(line, CSV_FIELD_SPLIT))) \
+                .otherwise(F.size(F.split(line, ",")))
+
+    bad = F.exists(records, lambda l: field_count(l) != F.size(header))
     return F.when(~bad & (F.size(header) <= MAX_CSV_FIELDS), F.transform(records, to_map))
 
 
