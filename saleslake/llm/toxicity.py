@@ -8,7 +8,7 @@ equally often carry no weight, so scoring looks only at the few that do.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,13 +52,29 @@ def features(data: np.ndarray, bounds: np.ndarray, used: np.ndarray | None = Non
     return both >> BITS, both & ((1 << BITS) - 1), np.log2(1 + count)
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts, and how many toxic ones, hold each feature; one row per feature and task."""
+    held, toxic = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS, np.int64)
     for rows, data, bounds in pieces(batches):
-        text, feature, value = features(data, bounds)
-        ends = np.searchsorted(text, np.arange(rows.num_rows + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("label"), *(pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (feature.astype(np.int32), value.astype(np.float32)))],
-            ["label", "features", "amounts"])
+        text, feature, _ = features(data, bounds)
+        held += np.bincount(feature, minlength=1 << BITS)
+        toxic += np.bincount(feature[rows.column("label").to_numpy()[text] > 0], minlength=1 << BITS)
+    some = np.flatnonzero(held)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(toxic[some]), pa.array(held[some])], ["feature", "toxic", "held"])
+
+
+def _listed(used) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The used features of each text and their amounts, as arrays."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in pieces(batches):
+            text, feature, value = features(data, bounds, used.value != 0)
+            ends = pa.array(np.searchsorted(text, np.arange(rows.num_rows + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("label"), pa.ListArray.from_arrays(ends, pa.array(feature)), pa.ListArray.from_arrays(ends, pa.array(value * used.value[feature]))],
+                ["label", "features", "amounts"])
+
+    return run
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -66,13 +82,13 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % FOLDS == 0
 
 
-def log_count_ratios(rows: DataFrame) -> np.ndarray:
+def log_count_ratios(texts: DataFrame) -> np.ndarray:
     """Naive Bayes log-count ratio of every feature; 0 where it says little."""
-    counts = (rows.select("label", F.explode("features").alias("feature")).groupBy("feature")
-              .agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).where("all > 2").toPandas())
-    size = rows.groupBy().agg(F.sum("label"), F.count("*")).first()
-    toxic, others = counts["toxic"] + 0.1, counts["all"] - counts["toxic"] + 0.1
-    ratio = np.log(toxic / (size[0] + 0.1)) - np.log(others / (size[1] - size[0] + 0.1))
+    counts = (texts.mapInArrow(_counted, "feature long, toxic long, held long").groupBy("feature")
+              .agg(F.sum("toxic").alias("toxic"), F.sum("held").alias("held")).where("held > 2").toPandas())
+    positive, rows = texts.agg(F.sum("label"), F.count("*")).first()
+    ratio = (np.log((counts["toxic"] + 0.1) / (positive + 0.1))
+             - np.log((counts["held"] - counts["toxic"] + 0.1) / (rows - positive + 0.1)))
     out = np.zeros(1 << BITS)
     strong = np.abs(ratio) >= LEAST_RATIO
     out[counts["feature"][strong]] = ratio[strong]
@@ -86,21 +102,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     Without two classes the weights are 0 and the score is the share of toxic examples."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = known.where(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("label").cast("double"), "text")
-    rows = cut(texts.mapInArrow(_listed, "label double, features array<int>, amounts array<float>"))
-    share = rows.agg(F.avg("label")).first()[0]
-    if not share or share == 1:
-        return np.zeros(1 << BITS), float(np.log((share or 0) + 1e-6) - np.log(1 - (share or 0) + 1e-6))
-    ratio = log_count_ratios(rows)
-    shared = rows.sparkSession.sparkContext.broadcast(ratio)
-
-    @F.udf(VectorUDT())
-    def scaled(feature: list[int], amount: list[float]) -> Vectors:
-        values = shared.value[feature] * amount
-        return Vectors.sparse(1 << BITS, np.array(feature)[values != 0], values[values != 0])
-
-    examples = cut(rows.select("label", scaled("features", "amounts").alias("features")))
-    model = LogisticRegression(regParam=0.003, maxIter=40, standardization=False, aggregationDepth=2).fit(examples)
+    # At most TRAINING_ROWS ids are sent to every task.
+    texts = cut(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("label").cast("double"), "text"))
+    share = texts.agg(F.avg("label")).first()[0] or 0.0
+    if share in (0.0, 1.0):
+        return np.zeros(1 << BITS), float(np.log(share + 1e-6) - np.log(1 - share + 1e-6))
+    ratio = log_count_ratios(texts)
+    listed = texts.mapInArrow(_listed(texts.sparkSession.sparkContext.broadcast(ratio)), "label double, features array<long>, amounts array<double>")
+    vector = F.udf(lambda features, amounts: Vectors.sparse(1 << BITS, features, amounts), VectorUDT())
+    examples = cut(listed.select("label", vector("features", "amounts").alias("features")))
+    model = LogisticRegression(regParam=0.003, maxIter=40, standardization=False).fit(examples)
     return model.coefficients.toArray() * ratio, float(model.intercept)
 
 
