@@ -26,8 +26,8 @@ NGRAMS = (4, 6, 8)
 BITS = 20
 #: Labelled rows that the classifier is fitted on at most, chosen by a hash of their id.
 TRAINING_ROWS = 16_000
-#: Features have at least this log-count ratio, either way.
-LEAST_RATIO = 1.5
+#: Features have at least this log-count ratio, either way, and are in so many training texts.
+LEAST_RATIO, LEAST_TEXTS = 1.5, 5
 #: One in FOLDS ids is held out of the fit.
 FOLDS = 5
 
@@ -64,14 +64,15 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _listed(used) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The used features of each text and their amounts, as arrays."""
+    """The used features of each text, numbered from 0, and their amounts, as arrays."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = np.cumsum(used.value != 0) - 1
         for rows, data, bounds in pieces(batches):
             text, feature, value = features(data, bounds, used.value != 0)
             ends = pa.array(np.searchsorted(text, np.arange(rows.num_rows + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("label"), pa.ListArray.from_arrays(ends, pa.array(feature)), pa.ListArray.from_arrays(ends, pa.array(value * used.value[feature]))],
+                [rows.column("label"), pa.ListArray.from_arrays(ends, pa.array(number[feature])), pa.ListArray.from_arrays(ends, pa.array(value * used.value[feature]))],
                 ["label", "features", "amounts"])
 
     return run
@@ -84,14 +85,13 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 def log_count_ratios(texts: DataFrame) -> np.ndarray:
     """Naive Bayes log-count ratio of every feature; 0 where it says little."""
-    counts = (texts.mapInArrow(_counted, "feature long, toxic long, held long").groupBy("feature")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("held").alias("held")).where("held > 2").toPandas())
     positive, rows = texts.agg(F.sum("label"), F.count("*")).first()
-    ratio = (np.log((counts["toxic"] + 0.1) / (positive + 0.1))
-             - np.log((counts["held"] - counts["toxic"] + 0.1) / (rows - positive + 0.1)))
+    counts = texts.mapInArrow(_counted, "feature long, toxic long, held long").groupBy("feature").agg(
+        F.sum("toxic").alias("toxic"), F.sum("held").alias("held"))
+    ratio = F.log((F.col("toxic") + 1) / (positive + 1)) - F.log((F.col("held") - F.col("toxic") + 1) / (rows - positive + 1))
+    strong = counts.where(F.col("held") >= LEAST_TEXTS).select("feature", ratio.alias("ratio")).where(F.abs("ratio") >= LEAST_RATIO).toPandas()
     out = np.zeros(1 << BITS)
-    strong = np.abs(ratio) >= LEAST_RATIO
-    out[counts["feature"][strong]] = ratio[strong]
+    out[strong["feature"]] = strong["ratio"]
     return out
 
 
@@ -108,11 +108,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     if share in (0.0, 1.0):
         return np.zeros(1 << BITS), float(np.log(share + 1e-6) - np.log(1 - share + 1e-6))
     ratio = log_count_ratios(texts)
+    used = np.flatnonzero(ratio)
+    size = len(used)
     listed = texts.mapInArrow(_listed(texts.sparkSession.sparkContext.broadcast(ratio)), "label double, features array<long>, amounts array<double>")
-    vector = F.udf(lambda features, amounts: Vectors.sparse(1 << BITS, features, amounts), VectorUDT())
+    vector = F.udf(lambda features, amounts: Vectors.sparse(size, features, amounts), VectorUDT())
     examples = cut(listed.select("label", vector("features", "amounts").alias("features")))
     model = LogisticRegression(regParam=0.003, maxIter=40, standardization=False).fit(examples)
-    return model.coefficients.toArray() * ratio, float(model.intercept)
+    weights = np.zeros(1 << BITS)
+    weights[used] = model.coefficients.toArray() * ratio[used]
+    return weights, float(model.intercept)
 
 
 class Scorer:
