@@ -51,14 +51,14 @@ def best_configuration(lengths: np.ndarray, values: np.ndarray, room: int) -> np
     return out
 
 
-def plan(counts: np.ndarray, room: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+def plan(counts: np.ndarray, room: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, np.ndarray, int]]:
     """Configurations (lengths, how often each, number of sequences) that hold counts[n] pieces of n tokens exactly."""
     left = counts.copy()
     used: dict[bytes, tuple[np.ndarray, float]] = {}
     lengths = np.flatnonzero(counts)
     lengths = lengths[lengths > 0]
     need = counts.astype(float)
-    for _ in range(ROUNDS):
+    for _ in range(rounds):
         live = lengths[need[lengths] >= 1]
         if not len(live):
             break
@@ -155,7 +155,7 @@ def pack(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: str | None = N
     kinds = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
     ids = ", ids array<int>" * with_ids
     encoded = cut(docs.select("doc_id", "text").mapInArrow(
-        _encode(tokenizer_file(spark, tokenizer), room, with_ids), f"{kinds}, task int, number long{ids}"))
+        _encode(tokenizer_file(spark, tokenizer), room, with_ids), f"{kinds}, task long, number long{ids}"))
     # A piece's rank among all of its length: the counts of the tasks before, then its number in its own.
     tasks = cut(encoded.groupBy("length", "task").agg(F.count("*").alias("n")))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
@@ -163,7 +163,9 @@ def pack(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: str | None = N
     for row in tasks.groupBy("length").agg(F.sum("n").alias("n")).collect():  # one row for each length
         counts[row["length"]] = row["n"]
     rows, sequence, used = [], 0, np.zeros(room + 1, np.int64)
-    for lengths, takes, times in plan(counts, room):
+    # With few pieces, rounding can cost more than the linear program gains.
+    best = min((plan(counts, room, rounds) for rounds in (ROUNDS, 0)), key=lambda found: sum(times for *_, times in found))
+    for lengths, takes, times in best:
         offset = 0
         for size, take in zip(lengths.tolist(), takes.tolist()):
             rows.append((size, used[size], sequence, times, offset))
