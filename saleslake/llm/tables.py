@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.session import checkpoint_root
+from saleslake.session import checkpoint_root, scratch_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like cut(), for large tables: compressed columns in a new folder of the shared checkpoint folder."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def text_key(text: str = "text") -> F.Column:
     """A 64-bit key of a text; with the id it tells apart rows that repeat an id."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
