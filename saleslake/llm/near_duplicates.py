@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .hashing import mix, pieces, text_bytes
@@ -125,7 +125,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, text_key, n_shingles, component_id (the smallest doc_id of the group) and kept
     (whether the row has that id). A null or wordless text has no shingles and is alone in its
-    group. Repeated rows are in one group and share their values; null ids count as the largest.
+    group. Repeated rows share their values. Rows without an id start no group: they are in that of
+    the rows with ids that they resemble, and kept if there are none.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = shingle_sets(docs)
@@ -157,12 +158,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """`docs` with one row of every near-duplicate group: the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "n_shingles").distinct()
-    keyed = docs.withColumn("_key_of_text", text_key())
-    chosen = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_key_of_text"] == kept["_key"]))
-    return chosen.select(*(chosen[c] for c in docs.columns))
+    """`docs` with all its columns and one row of every near-duplicate group: the one with the smallest id.
+
+    Of rows that repeat an id and its text, one stays."""
+    # Hashes of the id are never null, so rows without an id find themselves again as well.
+    names = {"~id": F.xxhash64("doc_id"), "~text": text_key()}
+    kept = near_duplicates(docs).where("kept").select(F.xxhash64("doc_id").alias("~id"), F.col("text_key").alias("~text")).distinct()
+    chosen = docs.withColumns(names).join(kept, list(names), "left_semi")
+    number = F.row_number().over(Window.partitionBy(*names).orderBy(*names))
+    return chosen.withColumn("~number", number).where(F.col("~number") == 1).drop(*names, "~number")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
