@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions import stats
+from saleslake.operators import segmentation
 
 # Indicator columns of the model: exact region and payment spellings, none dropped.
 REGION_VALUES = ["US-EAST", "US-WEST", "EU-WEST", "AP-SOUTH"]
@@ -116,7 +117,7 @@ def train_clv_model(train: DataFrame, features: Sequence[str] = MODEL_FEATURES,
                               numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=1,
                               featureSubsetStrategy="all", seed=seed),
     ])
-    return pipeline.fit(train.orderBy("customer_id"))
+    return pipeline.fit(segmentation.fixed_layout(train))
 
 
 def predict_clv(model: PipelineModel, customers: DataFrame) -> DataFrame:

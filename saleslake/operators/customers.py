@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions import money
@@ -101,19 +101,32 @@ RFM_COLUMNS = ["customer_id", "total_spent", "purchase_count", "avg_basket_size"
                "preferred_payment", "days_since_purchase", "avg_days_between_purchases"]
 
 
+def _most_frequent(name: str) -> Column:
+    """The non-NULL value of field ``name`` with the greatest sum of ``_n`` in ``_parts``; ties to the smallest."""
+    parts = F.filter("_parts", lambda p: p[name].isNotNull())
+    totals = F.transform(F.array_distinct(F.transform(parts, lambda p: p[name])), lambda value: F.struct(
+        (-F.aggregate(F.filter(parts, lambda p: p[name] == value), F.lit(0).cast("long"), lambda n, p: n + p["_n"])).alias("n"),
+        value.alias("value")))
+    return F.array_min(totals)["value"]
+
+
 def rfm_features(tx: DataFrame, as_of: dt.date) -> DataFrame:
     """Recency, frequency and monetary features per customer.
 
     ``primary_region`` and ``preferred_payment`` are the most frequent non-NULL values, ties to
     the smallest; ``avg_days_between_purchases`` is recency divided by purchase count.
     """
-    agg = tx.groupBy("customer_id").agg(
-        money.sum_cents("total_amount").alias("_cents"),
-        F.count(F.lit(1)).alias("purchase_count"),
-        F.avg("quantity").alias("avg_basket_size"),
-        F.max("transaction_date").alias("last_purchase_date"),
-        F.mode("region", True).alias("primary_region"),
-        F.mode("payment_method", True).alias("preferred_payment"))
+    # Plain hash aggregation first: a customer's rows shrink to one per region and payment method.
+    parts = tx.groupBy("customer_id", "region", "payment_method").agg(
+        money.sum_cents("total_amount").alias("_cents"), F.count(F.lit(1)).alias("_n"),
+        F.sum("quantity").alias("_units"), F.count("quantity").alias("_counted"),
+        F.max("transaction_date").alias("_last"))
+    pairs = F.collect_list(F.struct("region", "payment_method", "_n"))
+    agg = parts.groupBy("customer_id").agg(
+        F.sum("_cents").alias("_cents"), F.sum("_n").alias("purchase_count"),
+        (F.sum("_units") / F.sum("_counted")).alias("avg_basket_size"),
+        F.max("_last").alias("last_purchase_date"), pairs.alias("_parts"))
+    agg = agg.withColumns({"primary_region": _most_frequent("region"), "preferred_payment": _most_frequent("payment_method")})
     days = F.datediff(F.lit(as_of), F.col("last_purchase_date"))
     total = money.dollars("_cents")
     return agg.select(

@@ -52,9 +52,20 @@ def scale_features(rfm: DataFrame, cols: Sequence[str] = SEGMENT_FEATURES) -> Da
     return rows.select(*out)
 
 
+# Partitions that models are fitted on; a fixed number, so that the rows of each never change.
+FIT_PARTITIONS = 64
+
+
+def fixed_layout(rows: DataFrame) -> DataFrame:
+    """Rows dealt out by a hash of customer_id and sorted, however they were stored before.
+
+    Seeded model fits sample by partition and position, so the same customers give the same model."""
+    return rows.repartition(FIT_PARTITIONS, "customer_id").sortWithinPartitions("customer_id")
+
+
 def fit_kmeans(features: DataFrame, cols: Sequence[str], k: int, seed: int, max_iter: int) -> PipelineModel:
-    """Fit assembler + K-Means on rows ordered by customer_id, so a rerun sees the same layout."""
-    ordered = features.orderBy("customer_id")
+    """Fit assembler + K-Means on rows in a layout that depends on nothing but the customers."""
+    ordered = fixed_layout(features)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(cols), outputCol="_features"),
         KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_cluster"),

@@ -42,20 +42,6 @@ def apply_defaults(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def size_input_splits(spark: SparkSession, input_bytes: int, min_split: int = 1 << 20,
-                      max_split: int = 128 << 20) -> int:
-    """Set ``spark.sql.files.maxPartitionBytes`` so the input gives about two splits per core.
-
-    Clamped to [1 MB, 128 MB]: large inputs keep the usual 128 MB splits, small ones still use
-    every core. Returns the chosen split size.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    split = int(min(max(input_bytes // max(2 * cores, 1), min_split), max_split))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
-    spark.conf.set("spark.sql.files.openCostInBytes", str(min(split, 4 << 20)))
-    return split
-
-
 @contextmanager
 def scoped_conf(spark: SparkSession, settings: dict[str, str]):
     """Apply runtime SQL settings for the duration of one step, then restore the old values."""

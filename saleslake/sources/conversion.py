@@ -1,26 +1,22 @@
 """Parsing landed CSV/JSON files into typed rows, conversion to Parquet and its report.
 
-Each landed file is one row holding its whole text. Parsing stays in Spark's JSON and CSV
-functions: a JSON body becomes an array of string maps, a CSV body becomes header names zipped
-with each record's fields, so files with different columns land in one map representation and
-are then typed by name. A file that does not parse as a whole is quarantined with its path.
+Each landed file is one row holding its whole text. A JSON body is parsed by Spark's JSON function,
+a CSV body by Python's csv module, one file at a time. Both become an array of string maps, so
+files with different columns land in one representation and are then typed by name. A file that
+does not parse as a whole is quarantined with its path.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslake import schemas
 
-# Regex that splits a CSV line on commas outside double quotes.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-# Line breaks outside double quotes end a record; a quoted field may span lines. Only bodies
-# holding a quote need this split; the quantifiers are possessive, so it never backtracks.
-CSV_RECORD_SPLIT = r'\n(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-MAX_CSV_FIELDS = 32
-
 SOURCE_SCHEMAS = {
     "sales": schemas.LANDED_SALES,
     "customers": schemas.LANDED_CUSTOMERS,
@@ -28,26 +24,20 @@ SOURCE_SCHEMAS = {
 }
 
 
-def _csv_records(body: Column) -> Column:
-    """Array of string maps, one per record line, or NULL when a line has the wrong field count."""
-    text = F.regexp_replace(body, "\r\n", "\n")
-    parts = F.when(text.contains('"'), F.split(text, CSV_RECORD_SPLIT)).otherwise(F.split(text, "\n"))
-    lines = F.filter(parts, lambda l: l != "")
-    header = F.transform(F.split(lines[0], ","), lambda h: F.trim(h))
-    records = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    csv_schema = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
-
-    def to_map(line):
-        parsed = F.from_csv(line, csv_schema, {"mode": "PERMISSIVE"})
-        values = F.array(*[parsed.getField(f"c{i}") for i in range(MAX_CSV_FIELDS)])
-        return F.map_from_arrays(header, F.slice(values, 1, F.size(header)))
-
-    def field_count(line):
-        return F.when(line.contains('"'), F.size(F.split(line, CSV_FIELD_SPLIT))) \
-                .otherwise(F.size(F.split(line, ",")))
-
-    bad = F.exists(records, lambda l: field_count(l) != F.size(header))
-    return F.when(~bad & (F.size(header) <= MAX_CSV_FIELDS), F.transform(records, to_map))
+@F.udf(T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+def _csv_records(body: str | None) -> list[dict[str, str | None]] | None:
+    """One map per record, empty fields NULL; None when the text breaks the format or a field count differs."""
+    if body is None:
+        return None
+    csv.field_size_limit(2**31 - 1)
+    try:
+        lines = [line for line in csv.reader(io.StringIO(body, newline=""), strict=True) if line]
+    except csv.Error:
+        return None
+    if not lines or any(len(line) != len(lines[0]) for line in lines):
+        return None
+    header = [name.strip() for name in lines[0]]
+    return [dict(zip(header, (value or None for value in line))) for line in lines[1:]]
 
 
 def _json_records(body: Column) -> Column:
@@ -58,7 +48,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     """Per landed file: ``records``, an array of field maps, NULL when the file does not parse."""
     fmt = F.lower(F.col("format"))
     recs = F.when(fmt == "json", _json_records(F.col("body"))) \
-            .when(fmt == "csv", _csv_records(F.col("body")))
+            .otherwise(_csv_records(F.when(fmt == "csv", F.col("body"))))
     return files.withColumn("records", recs)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake import schemas, session
+from saleslake.sources.writers import EXACT_CSV
 
 LANDING_FORMATS = ("json", "csv")
 
@@ -26,7 +27,7 @@ def land_batches(df: DataFrame, root: str, source: str = "sales", fmt: str = "js
         if fmt == "json":
             writer.option("ignoreNullFields", False).json(path)
         else:
-            writer.option("header", True).option("escape", '"').csv(path)
+            writer.options(**EXACT_CSV).csv(path)
     return path
 
 
@@ -34,7 +35,7 @@ def read_landed(spark, path: str, fmt: str = "json", schema=schemas.PURCHASES) -
     """Read a landed folder back with the declared schema (partition values stay text)."""
     reader = spark.read.schema(schema).option("basePath", path)
     if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').csv(path)
+        return reader.options(**EXACT_CSV, multiLine=True).csv(path)
     return reader.json(path)
 
 

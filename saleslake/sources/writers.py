@@ -9,6 +9,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from saleslake import session
 
+# CSV that reads back as written: outer spaces stay, quotes are doubled, and NULL has a mark of its
+# own (a control character that text does not hold), so it differs from the empty string.
+EXACT_CSV = {"header": True, "escape": '"', "quoteAll": True, "nullValue": "\x01", "emptyValue": "",
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
                       dynamic: bool = False, max_records_per_file: int = 5_000_000) -> str:
@@ -47,6 +52,6 @@ def read_partitioned_parquet(spark: SparkSession, path: str, schema: StructType
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Export rows as CSV files with a header line (overwriting)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Export rows as CSV files with a header line (overwriting); NULL is an empty field, an empty string ``""``."""
+    df.write.mode("overwrite").options(**{**EXACT_CSV, "quoteAll": False, "nullValue": "", "emptyValue": '""'}).csv(path)
     return path

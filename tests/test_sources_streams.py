@@ -16,7 +16,8 @@ from saleslake.streaming import clicks
 def purchases(spark):
     rows = [("T1", "2024-01-01", None, "C1", "P1", 1, 1.5, 1.5, "US-EAST", "paypal", "2024", "01", "01"),
             ("T1", "2024-01-01", None, "C1", "P1", 1, 1.5, 1.5, "US-EAST", "paypal", "2024", "01", "01"),
-            ("T2", None, "2024-01-02T10:00:00", None, "P, with comma", None, None, None, "", None, "2024", "01", "02")]
+            ("T2", None, "2024-01-02T10:00:00", None, 'P, with "comma"', None, None, None, "", None, "2024", "01", "02"),
+            (" T3 ", "\\N", '""', "a\nb", '"', None, None, None, " US-EAST ", "null", "2024", "01", "02")]
     return spark.createDataFrame(rows, schemas.PURCHASES)
 
 
@@ -28,12 +29,9 @@ def test_landing_round_trip_and_manifest(spark, fmt):
     back = landing.read_landed(spark, path, fmt).select(*schemas.SALES_COLUMNS)
     want = sorted(map(tuple, df.collect()), key=str)
     got = sorted(map(tuple, back.collect()), key=str)
-    if fmt == "csv":  # CSV cannot tell an empty string from NULL
-        want = [tuple(None if v == "" else v for v in r) for r in want]
-        got = [tuple(None if v == "" else v for v in r) for r in got]
     assert got == want
     man = {(r.day, r.record_count, r.status, r.format) for r in landing.ingestion_manifest(df, "sales", fmt).collect()}
-    assert man == {("01", 2, "Success", fmt), ("02", 1, "Success", fmt)}
+    assert man == {("01", 2, "Success", fmt), ("02", 2, "Success", fmt)}
     with pytest.raises(ValueError):
         landing.land_batches(df, root, "sales", "xml")
 
@@ -176,3 +174,15 @@ def test_checkout_stream_late_event_bounds(spark):
     assert set(got) == set(full)
     assert all(punctual.get(k, 0) <= got[k] <= full[k] for k in full)
     assert got[(base, "U1")] == 1  # the late event fell behind the watermark and was dropped
+
+
+def test_landed_csv_quoting_and_many_columns(spark):
+    # Made-up landed files for the test.
+    wide = ",".join(f"c{i}" for i in range(40)) + "\n" + ",".join(str(i) for i in range(40)) + "\n"
+    bodies = {"quotes": 'id,"the ""name""",size\r\n1,"12"" vinyl, red", L \r\n2,"the ""big"" one",\r\n', "wide": wide,
+              "short": "a,b\n1\n", "open": 'a,b\n1,"2\n', "header": "a,b\n", "empty": ""}
+    files = spark.createDataFrame([(n, "csv", b) for n, b in bodies.items()], "path string, format string, body string")
+    found = {r.path: r.records for r in conversion.parse_records(files).collect()}
+    assert found["quotes"] == [{"id": "1", 'the "name"': '12" vinyl, red', "size": " L "}, {"id": "2", 'the "name"': 'the "big" one', "size": None}]
+    assert found["wide"] == [{f"c{i}": str(i) for i in range(40)}]
+    assert found["short"] is None and found["open"] is None and found["header"] == [] and found["empty"] is None
