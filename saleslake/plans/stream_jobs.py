@@ -8,8 +8,9 @@ keeps its progress in a checkpoint.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake import schemas, session
@@ -21,33 +22,37 @@ from saleslake.streaming import clicks, incremental, ingestion
 log = logging.getLogger(__name__)
 
 
-def replay_as_files(df: DataFrame, folder: str, order_key, files: int) -> str:
-    """Write ``df`` into ``folder`` as ``files`` consecutive ranges of ``order_key``, one after
-    another, so a file-source stream sees them arrive in that order (it orders by file time).
+def replay_as_files(df: DataFrame, folder: str, order_key: Column, arrivals: int,
+                    deliver: Callable[[], object] = lambda: None) -> str:
+    """Write ``df`` into ``folder`` as consecutive ranges of ``order_key`` and call ``deliver`` after each.
 
-    The range bounds come from one approximate-quantile aggregate; each range is one write.
+    Rows without a key come first. The range bounds come from one approximate-quantile aggregate.
+    A range is written in parallel; adaptive execution makes one file of a small one.
     """
     key = df.withColumn("_k", order_key)
-    probs = [i / files for i in range(1, files)]
-    bounds = key.agg(F.percentile_approx("_k", probs, 10000).alias("b")).first()["b"] or []
-    edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_k") > lo)
-        if hi is not None:
-            cond = cond & (F.col("_k") <= hi)
-        key.filter(cond).drop("_k").coalesce(1).write.mode("append").parquet(folder)
+    probs = [i / arrivals for i in range(1, arrivals)]
+    bounds = key.agg(F.percentile_approx(F.col("_k"), probs, 10000).alias("b")).first()["b"] or []
+    bounds = sorted(set(bounds))
+    number = sum((F.when(F.col("_k") > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
+    for i in range(len(bounds) + 1):
+        key.where(number == i).drop("_k").hint("rebalance").write.mode("append").parquet(folder)
+        deliver()
     return folder
 
 
 def checkout_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the clicks in arrival order, then let time pass so that the last windows finish."""
     root = session.scratch_dir(spark, "clicks")
-    src = replay_as_files(lake.read_table(spark, data_dir, "clickstream"), f"{root}/incoming",
-                          F.unix_micros("received_at"), 8)
-    stream = (spark.readStream.schema(schemas.CLICKSTREAM).option("maxFilesPerTrigger", 1).parquet(src))
-    out = clicks.run_checkout_stream(spark, stream, f"{root}/out", f"{root}/checkpoint")
-    return clicks.final_counts(spark, out)
+    incoming, raw = f"{root}/incoming", lake.read_table(spark, data_dir, "clickstream")
+
+    def deliver() -> None:
+        stream = spark.readStream.schema(schemas.CLICKSTREAM).parquet(incoming)
+        clicks.run_checkout_stream(spark, stream, f"{root}/out", f"{root}/checkpoint")
+
+    replay_as_files(raw, incoming, F.unix_micros("received_at"), 8, deliver)
+    clicks.closing_event(raw).write.mode("append").parquet(incoming)
+    deliver()
+    return clicks.final_counts(spark, f"{root}/out")
 
 
 def ingestion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +88,14 @@ SUMMARY_REFRESH_COLUMNS = ["year", "month", "day", "region", "total_transactions
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw purchases in ingestion order and keep the daily summary current."""
     root = session.scratch_dir(spark, "refresh")
-    src = replay_as_files(lake.read_table(spark, data_dir, "purchases"), f"{root}/incoming",
-                          F.concat("year", "month", "day").cast("long"), 4)
-    stream = spark.readStream.schema(schemas.PURCHASES).option("maxFilesPerTrigger", 2).parquet(src)
-    path = incremental.refresh_summary(spark, stream, f"{root}/store", f"{root}/checkpoint",
-                                       DEFAULT_NOW, DEFAULT_AS_OF)
-    return incremental.live_summary(writers.read_partitioned_parquet(spark, path)).select(*SUMMARY_REFRESH_COLUMNS)
+
+    def deliver() -> None:
+        stream = spark.readStream.schema(schemas.PURCHASES).parquet(f"{root}/incoming")
+        incremental.refresh_summary(spark, stream, f"{root}/store", f"{root}/checkpoint", DEFAULT_NOW, DEFAULT_AS_OF)
+
+    replay_as_files(lake.read_table(spark, data_dir, "purchases"), f"{root}/incoming",
+                    F.concat("year", "month", "day").cast("long"), 2, deliver)
+    return incremental.live_summary(writers.read_partitioned_parquet(spark, f"{root}/store/daily_summary")).select(*SUMMARY_REFRESH_COLUMNS)
 
 
 CURATED_COLUMNS = ["year", "month", "day", "region", "total_transactions", "total_revenue",

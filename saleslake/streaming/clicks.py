@@ -38,32 +38,31 @@ def checkout_counts(events: DataFrame, window: str = "10 seconds", watermark: st
 def run_checkout_stream(spark: SparkSession, source: DataFrame, out: str, checkpoint: str) -> str:
     """Run the click stream until the available input is drained.
 
-    Malformed events are appended to ``out/quarantine``. Window counts run in update mode: every
-    micro-batch writes the windows it changed into its own ``batch_id`` folder (overwriting it on
-    a retry, so a replayed batch is not doubled); :func:`final_counts` keeps each window's
-    latest count. Rows behind the watermark are dropped by the state store.
+    Malformed events are appended to ``out/quarantine``, windows to ``out/windows`` once the watermark
+    has passed their end. Both sinks record what each micro-batch wrote, so a restart neither loses
+    nor doubles a window. Rows behind the watermark are dropped by the state store.
     """
     events = parse_clicks(source)
     bad = events.filter(~F.col("_valid")).select("seq", "received_at", "payload")
-    q1 = (bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
-          .option("path", f"{out}/quarantine").trigger(availableNow=True).start())
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{out}/updates/batch_id={batch_id}")
-
-    q2 = (checkout_counts(events).writeStream.outputMode("update")
-          .option("checkpointLocation", f"{checkpoint}/counts")
-          .foreachBatch(write_updates).trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
+    sinks = {"quarantine": bad, "windows": checkout_counts(events)}
+    runs = [rows.writeStream.format("parquet").outputMode("append").option("path", f"{out}/{name}")
+            .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start()
+            for name, rows in sinks.items()]
+    for run in runs:
+        run.awaitTermination()
     return out
 
 
+def closing_event(raw: DataFrame) -> DataFrame:
+    """A checkout of nobody a day after the last click: it moves the watermark past all windows.
+
+    Its own window never finishes, so it is not counted. Send it only when no more clicks follow."""
+    last = F.coalesce(F.max("received_at"), F.to_timestamp(F.lit("1970-01-01"))) + F.expr("interval 1 day")
+    time = F.date_format(last, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return raw.agg((F.coalesce(F.max("seq"), F.lit(0)) + 1).cast("long").alias("seq"), last.alias("received_at"),
+                   F.format_string('{"page": "%s", "ts": "%s"}', F.lit(CHECKOUT_PAGE), time).alias("payload"))
+
+
 def final_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every (window_start, user_id) written by the stream."""
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = updates.groupBy("window_start", "user_id").agg(
-        F.max_by(F.struct("window_end", "checkout_count"), F.col("batch_id").cast("long")).alias("r"))
-    return latest.select("window_start", F.col("r.window_end").alias("window_end"), "user_id",
-                         F.col("r.checkout_count").alias("checkout_count"))
+    """The counts of all finished windows that the stream has written."""
+    return spark.read.parquet(f"{out}/windows")

@@ -79,6 +79,7 @@ def test_checkout_stream_equals_batch_and_restart_adds_nothing(spark):
     raw = spark.createDataFrame(events, schemas.CLICKSTREAM)
     root = tempfile.mkdtemp(prefix="saleslake-clicks-")
     replay_as_files(raw, os.path.join(root, "in"), F.col("seq"), 4)
+    clicks.closing_event(raw).write.mode("append").parquet(os.path.join(root, "in"))
     stream = spark.readStream.schema(schemas.CLICKSTREAM).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "in"))
     clicks.run_checkout_stream(spark, stream, os.path.join(root, "out"), os.path.join(root, "ckpt"))
     got = sorted(map(tuple, clicks.final_counts(spark, os.path.join(root, "out")).collect()))
@@ -162,7 +163,10 @@ def test_checkout_stream_late_event_bounds(spark):
     spark.createDataFrame(on_time, schemas.CLICKSTREAM).coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
     stream = spark.readStream.schema(schemas.CLICKSTREAM).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "in"))
     clicks.run_checkout_stream(spark, stream, os.path.join(root, "out"), os.path.join(root, "ckpt"))
+    unfinished = clicks.final_counts(spark, os.path.join(root, "out")).agg(F.max("window_end")).first()[0]
+    assert unfinished <= base + dt.timedelta(seconds=290 - 60)  # only windows behind the watermark are written
     spark.createDataFrame(late, schemas.CLICKSTREAM).coalesce(1).write.mode("append").parquet(os.path.join(root, "in"))
+    clicks.closing_event(spark.createDataFrame(on_time, schemas.CLICKSTREAM)).write.mode("append").parquet(os.path.join(root, "in"))
     stream = spark.readStream.schema(schemas.CLICKSTREAM).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "in"))
     clicks.run_checkout_stream(spark, stream, os.path.join(root, "out"), os.path.join(root, "ckpt"))
     got = {(r.window_start, r.user_id): r.checkout_count for r in clicks.final_counts(spark, os.path.join(root, "out")).collect()}
@@ -186,3 +190,12 @@ def test_landed_csv_quoting_and_many_columns(spark):
     assert found["quotes"] == [{"id": "1", 'the "name"': '12" vinyl, red', "size": " L "}, {"id": "2", 'the "name"': 'the "big" one', "size": None}]
     assert found["wide"] == [{f"c{i}": str(i) for i in range(40)}]
     assert found["short"] is None and found["open"] is None and found["header"] == [] and found["empty"] is None
+
+
+def test_replay_keeps_rows_without_a_key_and_their_order(spark):
+    rows = spark.createDataFrame([(i, i if i % 5 else None) for i in range(40)], "id long, k long")
+    root, arrived = tempfile.mkdtemp(prefix="saleslake-replay-"), []
+    replay_as_files(rows, os.path.join(root, "in"), F.col("k"), 4,
+                    lambda: arrived.append({r.id for r in spark.read.parquet(os.path.join(root, "in")).collect()}))
+    assert len(arrived) == 4 and arrived[-1] == set(range(40)) and {0, 5, 10, 35} <= arrived[0]
+    assert all(max(a - {0, 5, 10, 15, 20, 25, 30, 35}) < min(b - a) for a, b in zip(arrived, arrived[1:]))
