@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saleslake import schemas, session
 from saleslake.operators import customers, dashboards, reports, timeseries
 from saleslake.plans import DEFAULT_AS_OF, sales
-from saleslake.sources import files, lake, writers
+from saleslake.sources import dimension, files, lake, writers
 
 # Default filter parameters of the period and partition queries.
 DEFAULT_PERIOD = "30d"
@@ -17,23 +17,29 @@ DEFAULT_PARTITION = ("2025", "03", None)
 DEFAULT_RANGE = (dt.date(2025, 2, 25), dt.date(2025, 3, 5))
 
 
-def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every customer, computed from the raw versions (not written)."""
     return customers.current_customers(lake.read_table(spark, data_dir, "customers"))
 
 
+def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw customer versions into a stored dimension and return it."""
+    return dimension.merge_customers(spark, session.scratch_dir(spark, "customers"), lake.read_table(spark, data_dir, "customers"))
+
+
 def customer_region_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_region_features(sales.enriched(spark, data_dir),
-                                              current_customers(spark, data_dir))
+                                              latest_customers(spark, data_dir))
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_profile(sales.enriched(spark, data_dir),
-                                      current_customers(spark, data_dir), DEFAULT_AS_OF)
+                                      latest_customers(spark, data_dir), DEFAULT_AS_OF)
 
 
 def sales_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.sales_with_dimensions(sales.enriched(spark, data_dir),
-                                           current_customers(spark, data_dir),
+                                           latest_customers(spark, data_dir),
                                            lake.read_table(spark, data_dir, "products"))
 
 
@@ -122,4 +128,4 @@ def sales_for_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_customer_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.revenue_by_customer_tier(sales.enriched(spark, data_dir),
-                                               current_customers(spark, data_dir))
+                                               latest_customers(spark, data_dir))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake import session
 from saleslake.operators import graph
-from saleslake.plans.customers import current_customers
+from saleslake.plans.customers import latest_customers
 from saleslake.sources import lake
 
 
 def _graph(spark: SparkSession, data_dir: str):
-    return graph.referral_graph(current_customers(spark, data_dir),
+    return graph.referral_graph(latest_customers(spark, data_dir),
                                 lake.read_table(spark, data_dir, "referrals"))
 
 

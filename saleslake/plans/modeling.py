@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from saleslake import session
 from saleslake.operators import clv, customers, profiling, segmentation
 from saleslake.plans import DEFAULT_AS_OF, sales
-from saleslake.plans.customers import current_customers
+from saleslake.plans.customers import latest_customers
 from saleslake.sources import lake, writers
 
 log = logging.getLogger(__name__)
@@ -99,7 +99,7 @@ def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_customers_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = customers.customer_profile(sales.enriched(spark, data_dir),
-                                         current_customers(spark, data_dir), DEFAULT_AS_OF)
+                                         latest_customers(spark, data_dir), DEFAULT_AS_OF)
     out = session.scratch_dir(spark, "segments-basic")
     feats = f"{out}/profile"
     profile.write.mode("overwrite").parquet(feats)

@@ -105,7 +105,10 @@ def basic_sales_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_summary(enriched(spark, data_dir), DEFAULT_AS_OF)
+    """Write the daily summary by ingestion day and return the written rows."""
+    summary, path = reports.daily_summary(enriched(spark, data_dir), DEFAULT_AS_OF), session.scratch_dir(spark, "daily-summary")
+    writers.write_partitioned(summary, path, schemas.PARTITION_COLUMNS)
+    return writers.read_partitioned_parquet(spark, path, summary.schema).select(*summary.columns)
 
 
 def revenue_by_region_payment(spark: SparkSession, data_dir: str) -> DataFrame:

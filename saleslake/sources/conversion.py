@@ -52,7 +52,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     return files.withColumn("records", recs)
 
 
-def _typed(m: Column, field: T.StructField) -> Column:
+def typed_field(m: Column, field: T.StructField) -> Column:
     raw = m.getItem(field.name)
     raw = F.when(raw != "", raw) if not isinstance(field.dataType, T.StringType) else raw
     dt_ = field.dataType
@@ -63,7 +63,7 @@ def _typed(m: Column, field: T.StructField) -> Column:
                        F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss")),
                        F.try_to_timestamp(raw, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")))
     elif isinstance(dt_, T.BooleanType):
-        v = F.lower(raw).try_cast("boolean")
+        v = F.when(F.lower(raw) == "true", True).when(F.lower(raw) == "false", False)
     elif isinstance(dt_, T.StringType):
         v = raw
     else:
@@ -75,7 +75,7 @@ def typed_rows(parsed: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per record of the parsed files, typed by ``schema``; bad values become NULL."""
     exploded = parsed.filter(F.col("records").isNotNull()).select(
         F.col("path").alias("source_path"), F.explode("records").alias("_m"))
-    return exploded.select("source_path", *[_typed(F.col("_m"), f) for f in schema.fields])
+    return exploded.select("source_path", *[typed_field(F.col("_m"), f) for f in schema.fields])
 
 
 def convert_landed(spark: SparkSession, files: DataFrame, dst: str) -> dict[str, str]:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from saleslake.plans import (customers, customers_sql, graph_jobs, lake_jobs, lake_sql, model_sql, modeling, sales,
-                             sales_sql, stream_jobs, stream_sql)
+                             sales_sql, store_jobs, store_sql, stream_jobs, stream_sql)
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -43,6 +43,8 @@ CASES = [
     (customers.discount_tier_analysis, customers_sql.DISCOUNT_TIER_ANALYSIS_SQL),
     (customers.sales_last_period, customers_sql.SALES_LAST_PERIOD_SQL),
     (customers.revenue_by_customer_tier, customers_sql.REVENUE_BY_CUSTOMER_TIER_SQL),
+    (store_jobs.cohort_retention, store_sql.COHORT_RETENTION_SQL),
+    (store_jobs.monthly_conversion, store_sql.MONTHLY_CONVERSION_SQL),
     (stream_jobs.ingestion_metrics, stream_sql.INGESTION_METRICS_SQL),
     (modeling.null_profile, stream_sql.NULL_PROFILE_SQL),
     (modeling.clv_train_test_split, stream_sql.CLV_TRAIN_TEST_SPLIT_SQL),
@@ -59,6 +61,7 @@ WRITING_CASES = [
     (sales.enrich_transactions, sales_sql.ENRICHED_TRANSACTIONS_SQL),
     (sales.basic_sales_etl, sales_sql.BASIC_SALES_ETL_SQL),
     (customers.sales_for_ingestion_day, customers_sql.SALES_FOR_INGESTION_DAY_SQL),
+    (store_jobs.customer_upsert_batches, store_sql.CUSTOMER_UPSERT_BATCHES_SQL),
     (stream_jobs.refresh_daily_summary, stream_sql.REFRESH_DAILY_SUMMARY_SQL),
     (lake_jobs.land_sales_batches, lake_sql.LAND_SALES_BATCHES_SQL),
     (lake_jobs.register_lake_tables, lake_sql.REGISTER_LAKE_TABLES_SQL),

@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 
 from saleslake import schemas
 from saleslake.operators import reports
-from saleslake.plans import customers, modeling, sales
+from saleslake.plans import DEFAULT_AS_OF, customers, modeling, sales
 from saleslake.sources import files, lake, writers
 
 
@@ -37,8 +37,13 @@ def test_date_range_prunes_partitions(spark, sf_small):
     assert scan and "year" in scan[0] and "month" in scan[0]
 
 
+def summary_rows(spark, folder):
+    """The daily summary as it is computed, before it is stored."""
+    return reports.daily_summary(sales.enriched(spark, folder), DEFAULT_AS_OF)
+
+
 def test_reports_push_filters_and_stay_in_the_jvm(spark, sf_small):
-    for job in (sales.revenue_by_region_payment, sales.daily_summary, customers.rolling_revenue_30d,
+    for job in (sales.revenue_by_region_payment, summary_rows, customers.rolling_revenue_30d,
                 customers.customer_region_features, modeling.clv_target, modeling.customer_numeric_summary):
         text = plan_text(job(spark, sf_small))
         assert "PushedFilters: [IsNotNull(transaction_id)" in text
