@@ -17,6 +17,7 @@ still checked, and a violated bracket raises rather than returning a wrong value
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,14 @@ def _long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataF
     return out.filter(F.col("_x").isNotNull())
 
 
+def key_known(by: Sequence[str]) -> Column:
+    """Whether all group columns of a row have a value."""
+    return reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in by), F.lit(True))
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Exact quantiles of each column in ``cols`` (NULLs ignored), per group of ``by``.
+    """Exact quantiles of each column in ``cols`` (NULLs ignored), per group of ``by``, such as a few labels.
 
     One row per (``by``..., ``feature``) with columns ``q0``.. ``q{m-1}`` for the ``probs``.
     """
@@ -63,16 +69,13 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         aggs += [F.count_if(x < a).alias(f"_lt{i}"), F.count_if(x == a).alias(f"_ea{i}"),
                  F.count_if(x <= b).alias(f"_le{i}"), F.count_if(x == b).alias(f"_eb{i}"),
                  F.array_sort(F.collect_list(F.when((x > a) & (x < b), x))).alias(f"_in{i}")]
-    if by:
-        # One bracket row per group; adaptive execution broadcasts it when it is small.
-        joined = values.join(brackets, keys)
-    else:
-        # Without groups the brackets are one row per column: hand them to every value as a
-        # scalar map keyed by column name instead of joining.
-        table = brackets.agg(F.map_from_entries(F.collect_list(
-            F.struct("feature", F.struct("_n", "_ab")))).alias("m")).scalar()
-        joined = values.withColumn("_b", table).withColumn("_b", F.element_at(F.col("_b"), F.col("feature"))) \
-            .select(*keys, "_x", F.col("_b._n").alias("_n"), F.col("_b._ab").alias("_ab"))
+    # The brackets are one row per group and column: hand them to every value as a scalar map, so
+    # that the values of a group are never gathered for a join. Rows without a group are left out.
+    key = F.struct(*keys)
+    table = brackets.where(key_known(by)).agg(F.map_from_entries(F.collect_list(
+        F.struct(key.alias("k"), F.struct("_n", "_ab").alias("v")))).alias("m")).scalar()
+    joined = values.where(key_known(by)).withColumn("_b", table).withColumn("_b", F.element_at(F.col("_b"), key)) \
+        .select(*keys, "_x", F.col("_b._n").alias("_n"), F.col("_b._ab").alias("_ab"))
     counted = joined.groupBy(*keys, "_n", "_ab").agg(*aggs)
     out = [*[F.col(k) for k in keys]]
     for i, q in enumerate(probs):

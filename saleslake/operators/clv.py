@@ -172,10 +172,11 @@ def clv_by_segment(df: DataFrame) -> DataFrame:
 
 
 def clv_vs_segment(df: DataFrame) -> DataFrame:
-    """Each prediction against its label's mean (one row per label, joined back)."""
-    means = df.groupBy("segment_label").agg(F.avg("predicted_clv").alias("segment_avg_clv"))
-    joined = df.join(means, df["segment_label"].eqNullSafe(means["segment_label"]), "left") \
-        .drop(means["segment_label"])
+    """Each prediction against its label's mean; the few means reach every row as a scalar map."""
+    label = F.struct("segment_label")
+    means = df.groupBy("segment_label").agg(F.avg("predicted_clv").alias("_mean"))
+    table = means.agg(F.map_from_entries(F.collect_list(F.struct(label.alias("k"), "_mean")))).scalar()
+    joined = df.withColumn("_means", table).withColumn("segment_avg_clv", F.element_at("_means", label))
     return joined.select("customer_id", "segment_label", "predicted_clv", "segment_avg_clv",
                          F.when(F.col("segment_avg_clv") != 0,
                                 F.col("predicted_clv") / F.col("segment_avg_clv")).alias("clv_vs_segment_avg"))

@@ -88,8 +88,10 @@ def boxplot_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     q = stats.exact_quantiles(df, [value], [0.25, 0.5, 0.75], by=[by]).select(
         by, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     x = F.col(value).cast("double")
-    # One stats row per group; adaptive execution broadcasts it when small.
-    joined = df.select(F.col(by), x.alias("_v")).filter(F.col("_v").isNotNull()).join(q, [by], "inner")
+    # The few groups' quartiles reach every row as a scalar map; a join would gather each group.
+    table = q.agg(F.map_from_entries(F.collect_list(F.struct(by, F.struct("q1", "median", "q3"))))).scalar()
+    joined = df.select(F.col(by), x.alias("_v")).filter(F.col("_v").isNotNull() & F.col(by).isNotNull()) \
+        .withColumn("_q", table).select(by, "_v", F.element_at("_q", F.col(by)).alias("_q")).select(by, "_v", "_q.*")
     iqr = F.col("q3") - F.col("q1")
     lo_f, hi_f = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     return joined.groupBy(by, "q1", "median", "q3").agg(

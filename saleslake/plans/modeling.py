@@ -44,7 +44,10 @@ def clv_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.histogram(clv_target(spark, data_dir), "clv_12_months", bins=10)
+    """The target is stored first: its range and its counts are separate passes."""
+    path = session.scratch_dir(spark, "clv-target")
+    clv_target(spark, data_dir).select("clv_12_months").write.parquet(path)
+    return profiling.histogram(spark.read.parquet(path), "clv_12_months", bins=10)
 
 
 def clv_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

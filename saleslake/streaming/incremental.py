@@ -90,6 +90,7 @@ def refresh_summary(spark: SparkSession, raw_stream: DataFrame, store: str, chec
              F.lit(as_of).cast("date") if f.name == "processing_date" else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in summary.schema.fields if f.name not in keys])
         writers.write_partitioned(summary.unionByName(markers), summary_path, keys, dynamic=True)
+        _remove(spark, stage)  # written above by this same batch
 
     q = (raw_stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(merge_batch).trigger(availableNow=True).start())
@@ -125,6 +126,12 @@ def _enriched_schema():
     return enriched_schema()
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
