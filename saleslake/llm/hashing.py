@@ -9,14 +9,13 @@ compares so few values that a chance collision has a probability below one in a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Text bytes that are hashed at once; one longer document is a piece of its own.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,17 +31,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the base and of its inverse, `size` of them at least."""
-    size = 1 << max(21, int(size).bit_length())
-    return _powers(int(BASE), size), _powers(pow(int(BASE), -1, 1 << 64), size)
+def powers(size: int) -> list[np.ndarray]:
+    """The first powers of the base and of its inverse, `size` of them at least; kept for the next call."""
+    if len(_powers[0]) < size:
+        length = 1 << int(size).bit_length()
+        for i, base in enumerate((int(BASE), pow(int(BASE), -1, 1 << 64))):
+            _powers[i] = np.full(length, base, np.uint64)
+            _powers[i][0] = 1
+            np.multiply.accumulate(_powers[i], out=_powers[i])
+    return _powers
 
 
 class PrefixHash:

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from saleslake.session import checkpoint_root, scratch_dir
 
 
+#: Rows that Spark hands to Python at once. Texts are long, so it is less than Spark's own 10,000.
+BATCH_ROWS = 2000
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One corpus table of a data folder."""
+    """One corpus table of a data folder; sets the session's batches for long rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
