@@ -72,7 +72,8 @@ def _listed(used) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
             text, feature, value = features(data, bounds, used.value != 0)
             ends = pa.array(np.searchsorted(text, np.arange(rows.num_rows + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("label"), pa.ListArray.from_arrays(ends, pa.array(number[feature])), pa.ListArray.from_arrays(ends, pa.array(value * used.value[feature]))],
+                [rows.column("label"), pa.ListArray.from_arrays(ends, pa.array(number[feature].astype(np.int32))),
+                 pa.ListArray.from_arrays(ends, pa.array((value * used.value[feature]).astype(np.float32)))],
                 ["label", "features", "amounts"])
 
     return run
@@ -110,7 +111,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     ratio = log_count_ratios(texts)
     used = np.flatnonzero(ratio)
     size = len(used)
-    listed = texts.mapInArrow(_listed(texts.sparkSession.sparkContext.broadcast(ratio)), "label double, features array<long>, amounts array<double>")
+    # Stored between the two Python steps, so that a task needs one Python worker at a time.
+    listed = cut(texts.mapInArrow(_listed(texts.sparkSession.sparkContext.broadcast(ratio)), "label double, features array<int>, amounts array<float>"))
     vector = F.udf(lambda features, amounts: Vectors.sparse(size, features, amounts), VectorUDT())
     examples = cut(listed.select("label", vector("features", "amounts").alias("features")))
     model = LogisticRegression(regParam=0.003, maxIter=40, standardization=False).fit(examples)
