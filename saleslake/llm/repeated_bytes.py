@@ -26,6 +26,8 @@ REPEAT_BYTES = 200
 ANCHOR_BYTES = 64
 #: Spans that one task sorts of one anchor; the strings of more are dealt out by their hash.
 ANCHOR_SPANS = 500
+#: Spans whose strings one task sorts at once, of many anchors.
+COMPARED_SPANS = 2_000
 
 
 def spans(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -138,10 +140,10 @@ class Suffixes:
         pair = np.flatnonzero(group[a] == group[b])
         pair = pair[self.common(a[pair], b[pair]) == self.length]
         offsets = np.arange(self.length)
-        for at in range(0, len(pair), 10_000):  # confirm on the bytes themselves
-            some = pair[at: at + 10_000]
+        for at in range(0, len(pair), 2_000):  # confirm on the bytes themselves
+            some = pair[at: at + 2_000]
             same = (self.data[self.starts[a[some], None] + offsets] == self.data[self.starts[b[some], None] + offsets]).all(axis=1)
-            pair[at: at + 10_000] = np.where(same, some, -1)
+            pair[at: at + 2_000] = np.where(same, some, -1)
         pair = pair[pair >= 0]
         out = np.zeros(len(group), bool)
         out[a[pair]] = out[b[pair]] = True
@@ -202,14 +204,14 @@ def _compare(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         for batch in batches:
             table = pa.Table.from_batches([batch])
             while table.num_rows:
-                # Compare about 10,000 spans at once, cut where the anchor or part changes.
+                # Compare about COMPARED_SPANS at once, cut where the anchor or part changes.
                 keys = np.stack([table.column(c).to_numpy() for c in ("anchor", "part")])
                 size = sum(t.num_rows for t in held)
                 if held:
                     before = np.array([[held[-1].column(c)[-1].as_py()] for c in ("anchor", "part")])
                     keys = np.concatenate([before, keys], axis=1)
                 change = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + (0 if held else 1)
-                change = change[change + size >= 10_000]
+                change = change[change + size >= COMPARED_SPANS]
                 if not len(change):
                     held.append(table)
                     break
@@ -266,7 +268,7 @@ def _kept(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 runs.append(int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum()))
                 kept.append(text[~gone].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
+                [batch.column("id"), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return run
@@ -278,10 +280,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFr
     Returns per row: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept (the other
     bytes, which need not be valid UTF-8). All copies go, the first as well. A null text is empty;
     rows that repeat an id and text are copies of each other; null ids are allowed."""
+    # Keys that are never null let both joins with the texts use one shuffle of them.
+    texts = docs.select(F.xxhash64("doc_id").alias("doc_id"), F.hash("doc_id", "text").alias("text_key"), F.col("doc_id").alias("id"), "text")
+    ranges = repeated_ranges(texts, length).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select(F.col("doc_id"), F.hash("doc_id", "text").alias("text_key"), "text")
-    known = texts.where("doc_id is not null")
-    ranges = repeated_ranges(known, length).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     return texts.join(ranges, ["doc_id", "text_key"], "left").mapInArrow(
         _kept(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 

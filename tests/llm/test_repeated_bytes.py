@@ -11,12 +11,12 @@ from .corpus import documents, texts
 
 def expected(rows, length):
     data = [(i, (t or "").encode()) for i, t in rows]
-    seen = Counter(t[k: k + length] for i, t in data if i is not None for k in range(len(t) - length + 1))
+    seen = Counter(t[k: k + length] for _, t in data for k in range(len(t) - length + 1))
     out = []
     for i, text in data:
         gone = np.zeros(len(text), bool)
         for k in range(len(text) - length + 1):
-            if i is not None and seen[text[k: k + length]] > 1:
+            if seen[text[k: k + length]] > 1:
                 gone[k: k + length] = True
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         out.append((i, len(text), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()))
