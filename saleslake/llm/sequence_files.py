@@ -9,7 +9,7 @@ the padding, which only the last sequence of a file can have.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -98,13 +98,19 @@ class SequenceReader:
         return np.concatenate(parts) if len(parts) != 1 else parts[0]
 
 
+def id_kind(ids: Iterable[int]) -> pa.DataType:
+    """The smallest type that holds every id of a vocabulary."""
+    return pa.uint16() if max(ids, default=0) < 1 << 16 else pa.uint32()
+
+
 def _write(definition, folder: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, writer, at = TaskContext.get().partitionId(), None, 0
         for rows, data, bounds in pieces(batches):
             path = f"{folder}/tokens-{number:06d}.arrow"
-            writer = writer or SequenceWriter(path, length)
-            ids, ends = encoder(definition.value).encode(data, bounds)
+            tokens = encoder(definition.value)
+            writer = writer or SequenceWriter(path, length, id_kind(tokens.tokenizer.get_vocab().values()))
+            ids, ends = tokens.encode(data, bounds)
             writer.write(np.insert(ids, ends[1:], END_ID))
             sizes = np.diff(ends) + 1
             yield pa.RecordBatch.from_arrays(

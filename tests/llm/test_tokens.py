@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from saleslake.llm import packing, section_tokens, sequence_files
 from saleslake.llm.hashing import text_bytes
@@ -116,3 +116,13 @@ def test_empty_tables(spark):
     folder = scratch_dir(spark, "test-sequences")
     assert packing.pack(docs).count() == section_tokens.section_tokens(docs).count() == 0
     assert sequence_files.read_checksums(sequence_files.write_sequences(docs, folder), folder).count() == 0
+
+
+def test_files_hold_the_ids_of_a_large_vocabulary(spark, tmp_path):
+    large = Tokenizer(models.WordLevel({"?": 1, "one": 2, "two": 70_000}, unk_token="?"))
+    large.pre_tokenizer = pre_tokenizers.Whitespace()
+    large.save(str(tmp_path / "large.json"))
+    folder = str(tmp_path / "files")
+    row, = sequence_files.write_sequences(documents(spark, [(1, "one two one")]), folder, 8, str(tmp_path / "large.json")).collect()
+    reader = sequence_files.SequenceReader(f"{folder}/tokens-{row.file:06d}.arrow")
+    assert reader.stretch(row["at"], row.n_tokens).tolist() == [2, 70_000, 2, 0]
