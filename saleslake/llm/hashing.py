@@ -2,13 +2,15 @@
 
 A batch of texts is laid end to end in one byte array. The hash of any substring is then a
 difference of two prefix sums, so a whole batch is fingerprinted with a few array operations.
-Arithmetic is modulo 2**64; every use either confirms equal hashes on the real bytes or words, or
-compares so few values that a chance collision has a probability below one in a billion.
+Arithmetic is modulo 2**64, where a chance collision of two short strings has a probability far below
+one in a billion. Long strings can be built that agree in every such hash, so long words and pieces
+of text are hashed with BLAKE2 instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,18 @@ class PrefixHash:
         return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n])
 
 
+#: Bytes up to which single strings keep their polynomial hash.
+SHORT_BYTES = 500
+
+
+def string_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each string [start, end) of `data` that is safe at any length."""
+    out = PrefixHash(BYTE_VALUES[data]).of(starts, ends)
+    for i in np.flatnonzero(ends - starts > SHORT_BYTES).tolist():
+        out[i] = int.from_bytes(blake2b(data[starts[i]: ends[i]], digest_size=8).digest(), "little")
+    return out
+
+
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every `width` neighbours, from running minima inside blocks of that width."""
     n = len(x) - width + 1

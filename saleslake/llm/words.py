@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from .hashing import BYTE_VALUES, PrefixHash, mix
+from .hashing import PrefixHash, mix, string_hashes
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -35,7 +35,7 @@ class Words:
         before, after = np.r_[False, word[:-1]], np.r_[word[1:], False]
         self.starts = np.flatnonzero(word & (~before | edge[:-1])) if len(data) else np.zeros(0, np.int64)
         self.ends = np.flatnonzero(word & (~after | edge[1:])) + 1 if len(data) else np.zeros(0, np.int64)
-        self.hashes = PrefixHash(BYTE_VALUES[lower]).of(self.starts, self.ends)
+        self.hashes = string_hashes(lower, self.starts, self.ends)
         #: Words first[i] to first[i + 1] belong to text i.
         self.first = np.searchsorted(self.starts, bounds)
 

@@ -13,6 +13,12 @@ def words(seed: int, n: int) -> list[str]:
     return ["".join(random_.choice("abcdefghijklmnop") for _ in range(random_.randint(2, 9))) for _ in range(n)]
 
 
+def twins() -> list[str]:
+    """Two different words of 1,024 letters that agree in every polynomial hash modulo a power of two."""
+    order = [bin(i).count("1") % 2 for i in range(1024)]
+    return ["".join("ab"[x] for x in order), "".join("ba"[x] for x in order)]
+
+
 def texts() -> list[tuple[int | None, str | None]]:
     """Exact and near copies, shared passages, repeated rows, and null, empty, odd and long texts."""
     base, passage = words(1, 120), words(2, 80)
@@ -25,6 +31,7 @@ def texts() -> list[tuple[int | None, str | None]]:
         (30, None), (31, ""), (32, " \t\n "), (33, "One"), (34, "one"), (35, "ÀÉ ü 漢字 🙂 é"),
         (40, " ".join(long)), (41, "x" * 5000), (42, "na " * 700),
         (50, "again and again and again we see the same few words here"), (50, "again and again and again we see the same few words here"),
+        *((60 + i, " ".join([*words(9, 12), word, *words(9, 12)])) for i, word in enumerate(twins())),
         (None, " ".join(words(8, 30))), (None, " ".join(base)), (51, "AGAIN and again and again we see the same few words here"),
     ]
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from saleslake.llm import packing, section_tokens, sequence_files
+from saleslake.llm import packing, section_tokens, sequence_files, tokens
 from saleslake.llm.hashing import text_bytes
 from saleslake.llm.tokens import Encoder
 from saleslake.session import scratch_dir
@@ -41,6 +41,29 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(tokenizer):
             assert found[a:b].tolist() == ids(tokenizer, text, 0)[:-1].tolist()
 
 
+def test_forgotten_pieces_are_encoded_again(tokenizer, monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    with open(FILE, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    for text in TEXTS * 2:
+        found, _ = encoder.encode(*text_bytes(pa.array([text, "a few words are met again"], pa.string())))
+        assert found.tolist() == [*ids(tokenizer, text, 0)[:-1], *ids(tokenizer, "a few words are met again", 0)[:-1]]
+    assert encoder.again.any()
+
+
+def test_rows_that_repeat_an_id_or_have_none_are_kept(spark, tokenizer):
+    rows = [(i, t) for i, t in texts() if i is None or i == 50]
+    expected = sorted((str(i), zlib.crc32(ids(tokenizer, t, 2).tobytes())) for i, t in rows)
+    assert sorted((str(r.doc_id), r.ids_crc32) for r in packing.pack(documents(spark, rows)).collect()) == expected
+    folder = scratch_dir(spark, "test-sequences")
+    found = sequence_files.read_checksums(sequence_files.write_sequences(documents(spark, rows), folder), folder).collect()
+    assert sorted((str(r.doc_id), r.ids_crc32) for r in found) == sorted((str(i), zlib.crc32(ids(tokenizer, t, 0).tobytes())) for i, t in rows)
+    counts = Counter((r.doc_id, r.section, r.n_tokens) for r in section_tokens.section_tokens(documents(spark, rows)).collect())
+    assert counts == Counter((i, 0, len(ids(tokenizer, t, 0)) - 1) for i, t in rows)
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark, tokenizer):
     rows = [(i, t) for i, t in texts() if i is not None and i != 50]
     found = packing.pack(documents(spark, rows), room=64, with_ids=True).collect()
