@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions import money
@@ -52,15 +52,20 @@ def scale_features(rfm: DataFrame, cols: Sequence[str] = SEGMENT_FEATURES) -> Da
     return rows.select(*out)
 
 
-# Partitions that models are fitted on; a fixed number, so that the rows of each never change.
-FIT_PARTITIONS = 64
+# Rows in a partition that models are fitted on: few while there is work for less than 64 tasks, then many.
+SMALL_FIT_ROWS, LARGE_FIT_ROWS = 2_000, 200_000
+
+
+def fit_partitions(rows: int) -> int:
+    """Partitions for a fit; they follow from the number of rows alone, so the same data has the same layout."""
+    return max(1, min(rows // SMALL_FIT_ROWS, 64), rows // LARGE_FIT_ROWS)
 
 
 def fixed_layout(rows: DataFrame) -> DataFrame:
     """Rows dealt out by a hash of customer_id and sorted, however they were stored before.
 
     Seeded model fits sample by partition and position, so the same customers give the same model."""
-    return rows.repartition(FIT_PARTITIONS, "customer_id").sortWithinPartitions("customer_id")
+    return rows.repartition(fit_partitions(rows.count()), "customer_id").sortWithinPartitions("customer_id")
 
 
 def fit_kmeans(features: DataFrame, cols: Sequence[str], k: int, seed: int, max_iter: int) -> PipelineModel:
@@ -108,6 +113,52 @@ def segment_customers(rfm: DataFrame, k: int = 4, seed: int = 42, max_iter: int
                       "days_since_purchase", "primary_region", "preferred_payment", *Z_COLUMNS), model
 
 
+class Yardstick:
+    """A fitted segmentation that can be applied to other dates: scaling constants, cluster centres and labels."""
+
+    def __init__(self, scaling: dict[str, tuple[float, float]], model: PipelineModel, segments: dict[int, int]):
+        self.scaling, self.model, self.segments = scaling, model, segments
+
+    @classmethod
+    def fit(cls, rfm: DataFrame, **settings: int) -> Yardstick:
+        """Segment the customers of ``rfm`` as :func:`segment_customers` does and keep what it takes to repeat it.
+
+        There must be more customers than segments."""
+        segmented, model = segment_customers(rfm, **settings)
+        row = rfm.filter(F.col("days_since_purchase").isNotNull()).agg(
+            *(f(F.col(c).cast("double")) for c in SEGMENT_FEATURES for f in (F.avg, F.stddev_samp))).first()
+        numbers = model.transform(segmented).select("_cluster", "segment").distinct().collect()  # one row for each segment
+        return cls({c: (row[2 * i], row[2 * i + 1] or 0.0) for i, c in enumerate(SEGMENT_FEATURES)}, model, {r["_cluster"]: r["segment"] for r in numbers})
+
+    def place(self, rfm: DataFrame) -> DataFrame:
+        """customer_id, segment and segment_label of every customer with a recency, by the stored centres."""
+        rows = rfm.filter(F.col("days_since_purchase").isNotNull()).select("customer_id", *(
+            ((F.col(c).cast("double") - mean) / deviation if deviation else F.lit(0.0)).alias(f"{c}_z") for c, (mean, deviation) in self.scaling.items()))
+        segment = F.element_at(F.create_map(*(F.lit(x) for pair in self.segments.items() for x in pair)), F.col("_cluster"))
+        return label_segments(self.model.transform(rows).select("customer_id", segment.cast("int").alias("segment")))
+
+    def save(self, path: str) -> str:
+        spark = SparkSession.getActiveSession()
+        self.model.write().overwrite().save(f"{path}/centres")
+        spark.createDataFrame([(c, float(m), float(d)) for c, (m, d) in self.scaling.items()], "feature string, mean double, deviation double") \
+            .write.mode("overwrite").parquet(f"{path}/scaling")
+        spark.createDataFrame(list(self.segments.items()), "cluster int, segment int").write.mode("overwrite").parquet(f"{path}/segments")
+        return path
+
+    @classmethod
+    def load(cls, path: str) -> Yardstick:
+        spark = SparkSession.getActiveSession()
+        return cls({r.feature: (r["mean"], r.deviation) for r in spark.read.parquet(f"{path}/scaling").collect()}, PipelineModel.load(f"{path}/centres"),
+                   {r.cluster: r.segment for r in spark.read.parquet(f"{path}/segments").collect()})
+
+
+def migration(customers: DataFrame) -> DataFrame:
+    """Customers per pair of labels (from_label, to_label), and their share of all with that from_label."""
+    moves = customers.groupBy("from_label", "to_label").agg(F.count(F.lit(1)).alias("customers"))
+    everyone = F.sum("customers").over(Window.partitionBy("from_label"))  # a few rows for each label
+    return moves.withColumn("_all", everyone).select("from_label", "to_label", "customers", money.pct2("customers", "_all").alias("pct_of_from"))
+
+
 def segment_customers_basic(profile: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 20) -> DataFrame:
     """Three-cluster K-Means on unscaled spend, purchase count and recency of the profile."""
     rows = profile.filter(F.col("days_since_purchase").isNotNull()).select(

@@ -17,7 +17,7 @@ from saleslake import schemas, session
 from saleslake.operators import enrich, quality, reports
 from saleslake.plans import DEFAULT_AS_OF, DEFAULT_NOW
 from saleslake.sources import landing, lake, writers
-from saleslake.streaming import clicks, incremental, ingestion
+from saleslake.streaming import clicks, incremental, ingestion, late_clicks
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +55,18 @@ def checkout_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.final_counts(spark, f"{root}/out")
 
 
+def late_click_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the clicks in arrival order and count the checkouts that came in time and those that did not."""
+    root = session.scratch_dir(spark, "late-clicks")
+
+    def deliver() -> None:
+        stream = spark.readStream.schema(schemas.CLICKSTREAM).parquet(f"{root}/incoming")
+        late_clicks.run_late_policy(spark, stream, f"{root}/out", f"{root}/checkpoint")
+
+    replay_as_files(lake.read_table(spark, data_dir, "clickstream"), f"{root}/incoming", F.unix_micros("received_at"), 4, deliver)
+    return late_clicks.final_counts(spark, f"{root}/out")
+
+
 def ingestion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingestion_metrics(lake.read_table(spark, data_dir, "ingest_runs"), "5 minutes")
 

@@ -44,3 +44,16 @@ SELECT customer_id, CAST(bucket AS INTEGER) AS bucket, CASE WHEN bucket < 20 THE
 FROM (SELECT customer_id, CAST(('0x' || substr(md5('42:' || customer_id), 1, 8)) AS UBIGINT) % 100 AS bucket
       FROM rfm WHERE days_since_purchase IS NOT NULL)
 """
+
+LATE_CLICK_POLICY_SQL = """
+WITH event AS (SELECT received_at, json_extract_string(payload, '$.user_id') AS user_id, json_extract_string(payload, '$.page') AS page,
+                      try_strptime(json_extract_string(payload, '$.ts'), '%Y-%m-%dT%H:%M:%SZ') AS ts
+               FROM clickstream WHERE json_valid(payload)),
+judged AS (SELECT *, time_bucket(INTERVAL 10 SECOND, ts) AS window_start,
+                  max(ts) OVER (ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS latest
+           FROM event WHERE ts IS NOT NULL),
+checkout AS (SELECT *, coalesce(window_start + INTERVAL 70 SECOND < latest, false) AS late FROM judged WHERE page = 'checkout')
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, user_id,
+       count(*) FILTER (NOT late) AS checkout_count, count(*) FILTER (late) AS late_count
+FROM checkout GROUP BY window_start, user_id
+"""

@@ -63,6 +63,7 @@ WRITING_CASES = [
     (customers.sales_for_ingestion_day, customers_sql.SALES_FOR_INGESTION_DAY_SQL),
     (store_jobs.customer_upsert_batches, store_sql.CUSTOMER_UPSERT_BATCHES_SQL),
     (stream_jobs.refresh_daily_summary, stream_sql.REFRESH_DAILY_SUMMARY_SQL),
+    (stream_jobs.late_click_policy, stream_sql.LATE_CLICK_POLICY_SQL),
     (lake_jobs.land_sales_batches, lake_sql.LAND_SALES_BATCHES_SQL),
     (lake_jobs.register_lake_tables, lake_sql.REGISTER_LAKE_TABLES_SQL),
 ]
