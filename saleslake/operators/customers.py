@@ -96,6 +96,23 @@ def sales_with_dimensions(tx: DataFrame, customers: DataFrame, products: DataFra
                       "product_name", "category", "manufacturer"))
 
 
+def sales_as_of_customer(tx: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every sale with its customer's attributes as they were known on the day of the sale (UTC).
+
+    Each customer's versions become one row, a short list with the last version of every day. So a busy
+    account is joined like any other, and no sale is doubled.
+    """
+    day = F.to_date(F.timestamp_seconds(F.floor(F.unix_micros("ingested_at") / 86_400_000_000) * 86_400))
+    latest = Window.partitionBy("customer_id", "_day").orderBy(*[F.col(c).desc_nulls_last() for c in VERSION_ORDER])
+    daily = versions.withColumn("_day", day).withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
+    known = daily.groupBy("customer_id").agg(F.collect_list(F.struct("_day", "country", "customer_tier", "ingested_at")).alias("_versions"))
+    before = F.filter("_versions", lambda v: v["_day"] <= F.col("transaction_date"))
+    return (tx.select("transaction_id", "customer_id", "transaction_date", "total_amount").join(known, "customer_id", "left")
+            .withColumn("_version", F.array_max(before))
+            .select("transaction_id", "customer_id", "transaction_date", "total_amount", "_version.country", "_version.customer_tier",
+                    F.col("_version.ingested_at").alias("version_ingested_at")))
+
+
 RFM_COLUMNS = ["customer_id", "total_spent", "purchase_count", "avg_basket_size",
                "avg_transaction_value", "last_purchase_date", "primary_region",
                "preferred_payment", "days_since_purchase", "avg_days_between_purchases"]

@@ -129,3 +129,7 @@ def sales_for_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_customer_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.revenue_by_customer_tier(sales.enriched(spark, data_dir),
                                                latest_customers(spark, data_dir))
+
+
+def sales_as_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.sales_as_of_customer(sales.enriched(spark, data_dir), lake.read_table(spark, data_dir, "customers"))

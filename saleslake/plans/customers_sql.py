@@ -199,3 +199,13 @@ tiers AS (
 SELECT customer_tier, transactions, customers, {dollars('c')} AS revenue, {pct2('c', 'sum(c) OVER ()')} AS revenue_share
 FROM tiers
 """).replace("WHERE rn = 1\n)\n, per_customer", "WHERE rn = 1\n), per_customer")
+
+SALES_AS_OF_CUSTOMER_SQL = f"""
+WITH sale AS (SELECT transaction_id, customer_id, transaction_date, total_amount FROM ({ENRICHED_TRANSACTIONS_SQL})),
+version AS (SELECT s.transaction_id, v.country, v.customer_tier, v.ingested_at
+            FROM sale s JOIN customers v ON v.customer_id = s.customer_id AND CAST(v.ingested_at AS DATE) <= s.transaction_date
+            QUALIFY row_number() OVER (PARTITION BY s.transaction_id ORDER BY v.ingested_at DESC, v.customer_tier DESC NULLS LAST, v.email DESC NULLS LAST,
+                    v.name DESC NULLS LAST, v.country DESC NULLS LAST, v.signup_date DESC NULLS LAST, v.created_at DESC NULLS LAST) = 1)
+SELECT s.transaction_id, customer_id, transaction_date, total_amount, country, customer_tier, ingested_at AS version_ingested_at
+FROM sale s LEFT JOIN version USING (transaction_id)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 
 from saleslake import schemas, session
 from saleslake.functions import money
-from saleslake.operators import customers, relational, reports, retention
+from saleslake.operators import active, customers, quality, relational, reports, retention
 from saleslake.plans import DEFAULT_NOW, sales
-from saleslake.sources import conversion, dimension, files, lake, writers
+from saleslake.sources import compaction, conversion, dimension, files, lake, scans, transaction_index, writers
 from saleslake.streaming import clicks
 
+log = logging.getLogger(__name__)
+
 DEFAULT_REPORT_DAY = ("2025", "11", "18")
 PREVIEW_COLUMNS = ["transaction_id", "total_amount", "revenue_category", "day_of_week", "is_weekend"]
 
@@ -65,6 +69,83 @@ def preview_enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.preview(stored_sales(spark, data_dir, session.scratch_dir(spark, "preview")), PREVIEW_COLUMNS, 10)
 
 
+PRUNING_FILTERS = {"year": ("2025",), "month": ("2025", "11"), "day": ("2025", "11", "18")}
+
+
+def pruning_report(spark: SparkSession, stored: DataFrame, filters: dict[str, tuple] = PRUNING_FILTERS) -> DataFrame:
+    """The partitions that the regional report really reads under each filter, with their rows."""
+    found = []
+    for name, values in filters.items():
+        report = reports.revenue_by_region_payment(reports.filter_partition(stored, *values))
+        report.collect()  # a row for each region and payment method; the run's plan names the files
+        found.append(scans.partitions_read(spark, report).select(F.lit(name).alias("report_filter"), "*"))
+    rows = stored.groupBy(*schemas.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("partition_rows"))
+    return reduce(DataFrame.union, found).join(rows, schemas.PARTITION_COLUMNS).select(
+        "report_filter", *schemas.PARTITION_COLUMNS, "partition_rows", "files_read", "bytes_read")
+
+
+def partition_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pruning_report(spark, stored_sales(spark, data_dir, session.scratch_dir(spark, "pruning")))
+
+
+def compact_sales_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the purchases in three appended loads, then merge each day's files."""
+    path, raw = f"{session.scratch_dir(spark, 'compaction')}/purchases", lake.read_table(spark, data_dir, "purchases")
+    load = F.pmod(F.xxhash64("transaction_id", "date"), F.lit(3))
+    for number in range(3):
+        writers.write_partitioned(raw.where(load == number), path, schemas.PARTITION_COLUMNS, mode="append")
+    return compaction.compact(spark, path)
+
+
+def load_deliveries(spark: SparkSession, batch: DataFrame, store: str, load: str) -> None:
+    """Add one load to the store of deliveries and report which of its transactions other loads hold.
+
+    The index names the days that may hold them; only those are opened. Loading a month again replaces it."""
+    index = transaction_index.TransactionIndex(spark, f"{store}/index")
+    path = f"{store}/loads/load={load}"
+    batch.select(*schemas.SALES_COLUMNS).write.mode("overwrite").parquet(f"{store}/staged/load={load}")
+    batch = spark.read.parquet(f"{store}/staged/load={load}")
+    ids = batch.select("transaction_id").distinct()
+    days, known, opened = index.days(ids, load), [], 0
+    if days:
+        stored = writers.read_partitioned_parquet(spark, f"{store}/sales").where(transaction_index.in_days(days))
+        found = stored.select("transaction_id", *schemas.PARTITION_COLUMNS).join(ids, "transaction_id", "left_semi")
+        counts = found.agg(F.count_distinct("transaction_id"), F.count_distinct(transaction_index.day_of()))
+        known, opened = counts.collect()[0], scans.partitions_read(spark, counts).where("day is not null").count()
+    figures = batch.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_distinct("transaction_id").alias("transactions"))
+    figures.select(F.lit(load).alias("load_month"), "*", *(F.lit(int(x)).cast("long").alias(n) for n, x in zip(
+        ("known_transactions", "days_holding", "days_read"), (*(known or (0, 0)), opened)))).write.mode("overwrite").parquet(path)
+    writers.write_partitioned(batch, f"{store}/sales", schemas.PARTITION_COLUMNS, dynamic=True)
+    index.add(batch, load)
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the accepted purchases month by month and report the transactions that were delivered before."""
+    accepted, store = quality.clean_sales(lake.read_table(spark, data_dir, "purchases")), session.scratch_dir(spark, "deliveries")
+    month = F.concat_ws("-", "year", "month")
+    for name in sorted(r[0] for r in accepted.select(month).distinct().collect()):  # one row for each calendar month
+        load_deliveries(spark, accepted.where(month == name), store, name)
+    return delivery_report(spark, store)
+
+
+def delivery_report(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.parquet(f"{store}/loads").drop("load")
+
+
+ACTIVE_RANGES = (dt.date(2025, 1, 1), dt.date(2025, 12, 31), (7, 30, 90))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one sketch per day and region, answer all ranges from them, and report the error at the last one."""
+    root, tx = session.scratch_dir(spark, "active"), sales.enriched(spark, data_dir)
+    active.daily_customers(tx).write.parquet(f"{root}/daily")
+    active.active_customers(spark.read.parquet(f"{root}/daily"), *ACTIVE_RANGES).write.parquet(f"{root}/ranges")
+    answers = spark.read.parquet(f"{root}/ranges")
+    active.measured_error(answers.where(F.col("range_end") == F.lit(ACTIVE_RANGES[1])), tx).write.parquet(f"{root}/error")
+    log.info("customers over ranges: largest error %s %%", spark.read.parquet(f"{root}/error").agg(F.max("error_pct")).first()[0])
+    return answers
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(sales.enriched(spark, data_dir))
 

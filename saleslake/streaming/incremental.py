@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from saleslake import schemas
 from saleslake.operators import enrich, reports
-from saleslake.sources import conversion, writers
+from saleslake.sources import conversion, transaction_index, writers
 
 
 def ingest_new_files(spark: SparkSession, incoming: DataFrame, out: str, checkpoint: str) -> str:
@@ -56,31 +56,27 @@ def refresh_summary(spark: SparkSession, raw_stream: DataFrame, store: str, chec
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         new = enrich.enrich_sales(batch.select(*schemas.SALES_COLUMNS), now, dedup=False)
         stage = f"{store}/_staging/batch_id={batch_id}"
+        index, load = transaction_index.TransactionIndex(spark, f"{store}/index"), f"{batch_id:012d}"
+        own = [r[0] for r in new.select(transaction_index.day_of()).distinct().collect()]  # one row for each day
         if _exists(spark, enriched_path):
             stored = writers.read_partitioned_parquet(spark, enriched_path, stored_schema)
             ids = new.select("transaction_id").distinct()
-            # Find the days holding earlier copies from the id column alone, then read whole
-            # rows only from those days and the batch's own days (partition filters on the scan).
-            holding = stored.select("transaction_id", *keys).join(ids, "transaction_id", "left_semi") \
-                .select(*keys).distinct()
-            touched = holding.unionByName(new.select(*keys)).distinct()
-            touched.write.mode("overwrite").parquet(f"{stage}/partitions")
-            local = stored.filter(_in_days(spark.read.parquet(f"{stage}/partitions"), keys))
+            # The index names the days holding earlier copies; only those and the batch's own days are opened.
+            days = sorted({*index.days(ids, load), *own})
+            local = stored.filter(transaction_index.in_days(days))
             old = local.join(ids, "transaction_id", "left_semi")
             copies = mark(old.drop(DELETED).unionByName(new))
             keep = local.join(ids, "transaction_id", "left_anti")
             rewritten = keep.unionByName(copies)
         else:
-            rewritten = mark(new)
-            touched = rewritten.select(*keys).distinct()
-            touched.write.mode("overwrite").parquet(f"{stage}/partitions")
+            rewritten, days = mark(new), own
         # Stage the new partition contents before the table changes.
         rewritten.write.mode("overwrite").parquet(f"{stage}/rows")
         staged = spark.read.schema(stored_schema).parquet(f"{stage}/rows")
-        parts = spark.read.parquet(f"{stage}/partitions")
+        parts = spark.createDataFrame([tuple(part or None for part in day.split("/")) for day in days], ", ".join(f"{k} string" for k in keys))
         writers.write_partitioned(staged, enriched_path, keys, dynamic=True)
         fresh = live_rows(writers.read_partitioned_parquet(spark, enriched_path, stored_schema)
-                          .filter(_in_days(parts, keys)))
+                          .filter(transaction_index.in_days(days)))
         summary = reports.daily_summary(fresh, as_of)
         # A touched day left without live sales gets one marker row, so its partition is
         # overwritten too; readers skip rows with no transactions.
@@ -90,6 +86,7 @@ def refresh_summary(spark: SparkSession, raw_stream: DataFrame, store: str, chec
              F.lit(as_of).cast("date") if f.name == "processing_date" else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in summary.schema.fields if f.name not in keys])
         writers.write_partitioned(summary.unionByName(markers), summary_path, keys, dynamic=True)
+        index.add(new, load)
         _remove(spark, stage)  # written above by this same batch
 
     q = (raw_stream.writeStream.option("checkpointLocation", checkpoint)
@@ -101,16 +98,6 @@ def refresh_summary(spark: SparkSession, raw_stream: DataFrame, store: str, chec
 DELETED = "_deleted"
 
 
-def _in_days(parts: DataFrame, keys) -> "F.Column":
-    """A filter on the partition columns keeping exactly the days listed in ``parts``.
-
-    The touched days of one micro-batch are at most one per calendar day, so they are read to
-    the driver and become a literal partition filter: the scan opens only those folders.
-    """
-    days = sorted({"/".join(r) for r in parts.select(*keys).collect()})
-    return F.concat_ws("/", *keys).isin(days) if days else F.lit(False)
-
-
 def live_rows(stored: DataFrame) -> DataFrame:
     """The kept copy of every transaction in an incrementally maintained enriched store."""
     return stored.filter(~F.col(DELETED)).drop(DELETED)

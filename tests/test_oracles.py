@@ -43,6 +43,7 @@ CASES = [
     (customers.discount_tier_analysis, customers_sql.DISCOUNT_TIER_ANALYSIS_SQL),
     (customers.sales_last_period, customers_sql.SALES_LAST_PERIOD_SQL),
     (customers.revenue_by_customer_tier, customers_sql.REVENUE_BY_CUSTOMER_TIER_SQL),
+    (customers.sales_as_of_customer, customers_sql.SALES_AS_OF_CUSTOMER_SQL),
     (store_jobs.cohort_retention, store_sql.COHORT_RETENTION_SQL),
     (store_jobs.monthly_conversion, store_sql.MONTHLY_CONVERSION_SQL),
     (stream_jobs.ingestion_metrics, stream_sql.INGESTION_METRICS_SQL),

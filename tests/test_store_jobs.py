@@ -4,11 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from saleslake import schemas
+from saleslake.operators import active, quality
 from saleslake.plans import sales, store_jobs
-from saleslake.sources import dimension, lake
+from saleslake.session import scratch_dir
+from saleslake.sources import compaction, dimension, lake, scans, writers
 
 
 def test_day_reports_add_up_and_read_one_partition(spark, sf_small):
@@ -54,3 +57,83 @@ def test_repeated_merges_leave_the_dimension(spark, sf_small):
     first = sorted(map(str, dimension.merge_customers(spark, store, versions).collect()))
     assert sorted(map(str, dimension.merge_customers(spark, store, versions.where("country is not null")).collect())) == first
     assert dimension.latest_version(spark, store) == 2
+
+
+def test_the_report_lists_exactly_the_partitions_that_were_read(spark, sf_small):
+    stored = store_jobs.stored_sales(spark, sf_small, scratch_dir(spark, "test-pruning"))
+    rows = store_jobs.pruning_report(spark, stored).collect()
+    days = {(r.year, r.month, r.day): r["count"] for r in stored.groupBy("year", "month", "day").count().collect()}
+    for name, values in store_jobs.PRUNING_FILTERS.items():
+        assert {(r.year, r.month, r.day): r.partition_rows for r in rows if r.report_filter == name} == {d: n for d, n in days.items() if d[: len(values)] == values}
+    assert all(r.files_read > 0 and r.bytes_read > 0 for r in rows)
+    assert store_jobs.pruning_report(spark, stored, {"none": ("1999",)}).count() == 0
+    # A filter on text that Spark cannot push down reads every partition, and the report shows it.
+    needless = stored.where(F.concat("region", "year") == "x2025").groupBy("region").count()
+    needless.collect()
+    assert scans.partitions_read(spark, needless).count() == len(days)
+
+
+def rows_of(table):
+    return sorted(map(str, table.collect()))
+
+
+def test_compaction_keeps_all_rows_and_is_done_once(spark, sf_small, monkeypatch):
+    raw = lake.read_table(spark, sf_small, "purchases").where("year = '2025' and month in ('03', '04')")
+    path = f"{scratch_dir(spark, 'test-compaction')}/sales"
+    for _ in range(2):
+        writers.write_partitioned(raw, path, schemas.PARTITION_COLUMNS, mode="append")
+    before = rows_of(writers.read_partitioned_parquet(spark, path, schemas.PURCHASES))
+
+    def stopped(*_):
+        raise RuntimeError("stopped for the test")
+
+    replace = compaction._replace
+    monkeypatch.setattr(compaction, "_replace", stopped)
+    with pytest.raises(RuntimeError):
+        compaction.compact(spark, path)
+    assert rows_of(writers.read_partitioned_parquet(spark, path, schemas.PURCHASES)) == before
+    monkeypatch.setattr(compaction, "_replace", replace)
+    assert compaction.finish_interrupted(spark, path) == 1
+    found = compaction.compact(spark, path).collect()
+    assert rows_of(writers.read_partitioned_parquet(spark, path, schemas.PURCHASES)) == before
+    assert {r.files_after for r in found} == {1} and sum(r.row_count for r in found) == len(before)
+
+
+def test_large_days_get_several_files(spark, monkeypatch):
+    monkeypatch.setattr(compaction, "LEAST_BYTES", 20_000)
+    monkeypatch.setattr(compaction, "GOOD_BYTES", 30_000)
+    path = f"{scratch_dir(spark, 'test-compaction')}/sales"
+    rows = spark.range(60_000).select(F.md5(F.col("id").cast("string")).alias("transaction_id"), F.lit("2025").alias("year"), F.lit("01").alias("month"),
+                                      F.when(F.col("id") % 10 == 0, "02").otherwise("01").alias("day"))
+    rows.repartition(400).write.partitionBy("year", "month", "day").parquet(path)
+    found = {r.day: r for r in compaction.compact(spark, path).collect()}
+    assert found["01"].row_count == 54_000 and found["01"].files_before == 400 and 10 < found["01"].files_after < 200
+    again = {r.day: r for r in compaction.compact(spark, path).collect()}
+    assert all(again[d].files_before == again[d].files_after == found[d].files_after for d in again)
+
+
+def test_loads_open_only_the_days_that_hold_their_transactions(spark, sf_small):
+    accepted, store = quality.clean_sales(lake.read_table(spark, sf_small, "purchases")), scratch_dir(spark, "test-deliveries")
+    months = sorted({(r.year, r.month) for r in accepted.select("year", "month").distinct().collect()})[:6]
+    for year, month in [*months, months[3]]:  # the fourth one again
+        store_jobs.load_deliveries(spark, accepted.where((F.col("year") == year) & (F.col("month") == month)), store, f"{year}-{month}")
+    rows = accepted.select("transaction_id", "year", "month", "day").toPandas()
+    report = {r.load_month: r for r in store_jobs.delivery_report(spark, store).collect()}
+    repeated = 0
+    for year, month in months:
+        own = rows[(rows.year == year) & (rows.month == month)]
+        held = rows[(rows.year + rows.month < year + month) & rows.transaction_id.isin(own.transaction_id)]
+        days = len(held[["year", "month", "day"]].drop_duplicates())
+        assert tuple(report[f"{year}-{month}"]) == (f"{year}-{month}", len(own), own.transaction_id.nunique(), held.transaction_id.nunique(), days, days)
+        repeated += days
+    assert repeated
+    assert writers.read_partitioned_parquet(spark, f"{store}/sales").count() == len(rows[(rows.year + rows.month).isin([y + m for y, m in months])])
+
+
+def test_customers_over_ranges_are_counted_within_a_tenth(spark, sf_mid):
+    tx = sales.enriched(spark, sf_mid)
+    first, last = dt.date(2025, 2, 1), dt.date(2025, 2, 9)
+    found = active.active_customers(active.daily_customers(tx), first, last, (1, 7, 60, 400))
+    error = active.measured_error(found, tx).toPandas()
+    assert len(error) == found.count() and set(error.range_end) == {first + dt.timedelta(days=k) for k in range(9)}
+    assert error.error_pct.max() < 10 and error.customers.max() > 500
