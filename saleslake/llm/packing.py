@@ -4,7 +4,9 @@ How well lengths fit together depends only on how many pieces of each length the
 packing is planned on that histogram: a configuration is a set of lengths that fits one sequence,
 and a linear program asks how often to use each so that all pieces are covered by the fewest
 sequences. Multiplicative weights solve it: lengths that lag behind gain weight, and a knapsack
-over the weights finds the next configuration. The solution is rounded down and the few pieces left
+over the weights finds the next configuration. Small steps, in which all lengths run out together, suit
+few lengths with many pieces; where nearly every length occurs, larger steps that favour long pieces come
+closer in the same time. Both are tried. The better solution is rounded down and the few pieces left
 over are packed largest first. The plan has a bounded size; Spark deals the pieces out by it.
 """
 
@@ -27,10 +29,9 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Configurations that the linear program tries at most.
 ROUNDS = 1500
-#: How much more a token of a long piece weighs at first, as long pieces fit in fewer places.
-LONG = 0.5
-#: How strongly lengths that lag behind gain weight.
-RATE = 0.05
+#: Ways to solve it: how much more a token of a long piece weighs, how strongly lengths that lag behind
+#: gain weight, and the least number of steps.
+SCHEDULES = ((0.0, 2.0, 400), (0.5, 0.05, 1))
 
 
 def best_configuration(lengths: np.ndarray, values: np.ndarray, room: int) -> np.ndarray:
@@ -51,27 +52,37 @@ def best_configuration(lengths: np.ndarray, values: np.ndarray, room: int) -> np
     return out
 
 
-def plan(counts: np.ndarray, room: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, np.ndarray, int]]:
+def plan(counts: np.ndarray, room: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
     """Configurations (lengths, how often each, number of sequences) that hold counts[n] pieces of n tokens exactly."""
-    left = counts.copy()
+    solutions = [{}, *(solved(counts, room, *schedule) for schedule in SCHEDULES)]  # with few pieces, rounding can cost more than it gains
+    return min((rounded(counts, room, solution) for solution in solutions), key=lambda found: sum(times for *_, times in found))
+
+
+def solved(counts: np.ndarray, room: int, long: float, rate: float, steps: int) -> dict[bytes, tuple[np.ndarray, float]]:
+    """A solution of the linear program: configurations and how often to use each, in fractions."""
     used: dict[bytes, tuple[np.ndarray, float]] = {}
     lengths = np.flatnonzero(counts)
     lengths = lengths[lengths > 0]
-    need = counts.astype(float)
-    for _ in range(rounds):
+    need, most = counts.astype(float), counts @ np.arange(len(counts)) / room / steps
+    for _ in range(ROUNDS):
         live = lengths[need[lengths] >= 1]
         if not len(live):
             break
-        weight = live * np.exp(LONG * live / room + RATE * need[live] / counts[live])
+        weight = live * np.exp(long * live / room + rate * need[live] / counts[live])
         taken = best_configuration(live, weight, room)
         some = taken > 0
-        amount = float((need[live[some]] / taken[some]).min())
+        amount = min(float((need[live[some]] / taken[some]).min()), max(most, 1.0))
         need[live] -= taken * amount
         whole = np.zeros(room + 1, np.int64)
         whole[live] = taken
         key = whole.tobytes()
         used[key] = whole, used.get(key, (whole, 0.0))[1] + amount
-    found = []
+    return used
+
+
+def rounded(counts: np.ndarray, room: int, used: dict[bytes, tuple[np.ndarray, float]]) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Whole numbers of sequences for a solution; the pieces left over are packed largest first."""
+    left, found = counts.copy(), []
     for whole, amount in used.values():
         some = np.flatnonzero(whole)
         times = min(int(amount + 1e-9), int((left[some] // whole[some]).min()))
@@ -147,7 +158,8 @@ def pack(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: str | None = N
     """Pack the texts of `docs` (doc_id, text) into sequences of at most `room` tokens.
 
     Every text ends with an end id; a null or empty one is only that id. Longer texts are cut into
-    pieces of `room` tokens, of which the first can be shorter. Returns per piece: doc_id, piece,
+    pieces of `room` tokens, of which the first can be shorter. Rows that repeat an id, or have none, are
+    packed like any other. Returns per piece: doc_id, piece,
     start (in its text), length, ids_crc32, sequence_id and offset (its place), and its ids if asked.
     """
     spark = docs.sparkSession
@@ -163,9 +175,7 @@ def pack(docs: DataFrame, room: int = SEQUENCE_TOKENS, tokenizer: str | None = N
     for row in tasks.groupBy("length").agg(F.sum("n").alias("n")).collect():  # one row for each length
         counts[row["length"]] = row["n"]
     rows, sequence, used = [], 0, np.zeros(room + 1, np.int64)
-    # With few pieces, rounding can cost more than the linear program gains.
-    best = min((plan(counts, room, rounds) for rounds in (ROUNDS, 0)), key=lambda found: sum(times for *_, times in found))
-    for lengths, takes, times in best:
+    for lengths, takes, times in plan(counts, room):
         offset = 0
         for size, take in zip(lengths.tolist(), takes.tolist()):
             rows.append((size, used[size], sequence, times, offset))

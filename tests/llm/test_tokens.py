@@ -96,6 +96,17 @@ def test_plans_hold_every_piece_once():
         assert (held == counts).all()
 
 
+def test_plans_come_close_to_perfect_packings():
+    """Lengths that can fill all sequences to the last token."""
+    random_, sets = np.random.default_rng(4), [[187, 343, 494, 191, 388, 445]]
+    for n in (2, 5, 12, 40):
+        cuts = np.sort(random_.choice(np.arange(60, 960), (n, 2)))
+        sets.append([x for a, b in cuts if b - a > 20 for x in (a, b - a, 1024 - b)])
+    for lengths in sets:
+        counts = np.bincount(lengths, minlength=1025) * 10_000
+        assert sum(times for *_, times in packing.plan(counts, 1024)) <= 1.01 * counts @ np.arange(1025) / 1024
+
+
 def test_files_give_back_every_text(spark, tokenizer):
     rows = [(i, t) for i, t in texts() if i is not None and i != 50]
     folder = scratch_dir(spark, "test-sequences")
