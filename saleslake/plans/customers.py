@@ -131,5 +131,6 @@ def revenue_by_customer_tier(spark: SparkSession, data_dir: str) -> DataFrame:
                                                latest_customers(spark, data_dir))
 
 
+@session.in_utc
 def sales_as_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.sales_as_of_customer(sales.enriched(spark, data_dir), lake.read_table(spark, data_dir, "customers"))

@@ -25,6 +25,7 @@ def land_sales_batches(spark: SparkSession, data_dir: str, fmt: str = "json") ->
     return landing.ingestion_manifest(raw, "sales", fmt)
 
 
+@session.in_utc
 def convert_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all landed files to Parquet and return the typed sales rows."""
     files = lake.read_table(spark, data_dir, "landed_files")
@@ -32,6 +33,7 @@ def convert_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out["sales"]).select(*CONVERTED_SALES_COLUMNS)
 
 
+@session.in_utc
 def conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     files = lake.read_table(spark, data_dir, "landed_files")
     return conversion.conversion_report(spark, files, session.scratch_dir(spark, "conversion-report"))
@@ -57,6 +59,7 @@ def register_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
+@session.in_utc
 def normalize_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the stored customer data's column types into a new folder and return it."""
     root = session.scratch_dir(spark, "normalized")

@@ -150,6 +150,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(sales.enriched(spark, data_dir))
 
 
+@session.in_utc
 def monthly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.monthly_conversion(clicks.parse_clicks(lake.read_table(spark, data_dir, "clickstream")), sales.enriched(spark, data_dir))
 
@@ -171,6 +172,7 @@ def merge_by_month(spark: SparkSession, versions: DataFrame, store: str) -> Data
                                        "tier_changes long, dimension_rows long")
 
 
+@session.in_utc
 def customer_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all customer versions by month; fails if the result differs from merging them at once."""
     versions, store = lake.read_table(spark, data_dir, "customers"), session.scratch_dir(spark, "customer-batches")
@@ -201,6 +203,7 @@ def refresh_catalog(spark: SparkSession, products: DataFrame, landed: DataFrame,
     return spark.read.parquet(f"{out}/catalog")
 
 
+@session.in_utc
 def product_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalogue with all uploaded product files applied."""
     return refresh_catalog(spark, lake.read_table(spark, data_dir, "products"), lake.read_table(spark, data_dir, "landed_files"),

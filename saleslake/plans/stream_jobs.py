@@ -55,6 +55,7 @@ def checkout_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.final_counts(spark, f"{root}/out")
 
 
+@session.in_utc
 def late_click_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the clicks in arrival order and count the checkouts that came in time and those that did not."""
     root = session.scratch_dir(spark, "late-clicks")
@@ -75,14 +76,15 @@ INGESTED_COLUMNS = ["source_path", "transaction_id", "customer_id", "product_id"
                     "unit_price", "total_amount"]
 
 
+@session.in_utc
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver landed files in two arrivals and run the incremental conversion after each."""
     root = session.scratch_dir(spark, "ingest")
     files = lake.read_table(spark, data_dir, "landed_files").select("path", "source", "format", "body", "landed_at")
     cut = files.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5)).scalar()
     incoming = f"{root}/incoming"
-    first = files.filter(F.unix_micros("landed_at") <= cut)
-    second = files.filter(~(F.unix_micros("landed_at") <= cut))
+    late = F.coalesce(F.unix_micros("landed_at") > cut, F.lit(False))  # files without an upload time come first
+    first, second = files.filter(~late), files.filter(late)
     first.write.mode("append").parquet(incoming)
     schema = first.schema
     for arrival in (1, 2):

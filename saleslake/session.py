@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,18 @@ def scoped_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
+def in_utc(job):
+    """Run a job ``(spark, ...)`` with a UTC clock, whatever the session's time zone.
+
+    Spark settles the time zone of an expression when a DataFrame is built, so results that are computed later follow it too."""
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        with scoped_conf(spark, {"spark.sql.session.timeZone": "UTC"}):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 # Partitioned writes: adaptive execution coalesces toward the cluster's parallelism without a
 # size floor, so a small table with many date folders is still written by every core (file
 # count, not bytes, is its cost); large inputs are sized by the advisory partition size as usual.

@@ -6,6 +6,7 @@ import pytest
 
 from saleslake.plans import (customers, customers_sql, graph_jobs, lake_jobs, lake_sql, model_sql, modeling, sales,
                              sales_sql, store_jobs, store_sql, stream_jobs, stream_sql)
+from saleslake.session import scoped_conf
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -80,3 +81,14 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
 @pytest.mark.parametrize("job,sql", WRITING_CASES, ids=[c[0].__name__ for c in WRITING_CASES])
 def test_writing_job_matches_reference_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sql, sf_small)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (store_jobs.monthly_conversion, store_sql.MONTHLY_CONVERSION_SQL),
+    (customers.sales_as_of_customer, customers_sql.SALES_AS_OF_CUSTOMER_SQL),
+    (lake_jobs.normalize_column_types, lake_sql.NORMALIZE_COLUMN_TYPES_SQL),
+    (store_jobs.customer_upsert_batches, store_sql.CUSTOMER_UPSERT_BATCHES_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_days_and_months_are_utc_in_any_session(spark, sf_small, job, sql):
+    with scoped_conf(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        assert_same(job(spark, sf_small), sql, sf_small)

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from saleslake import schemas
 from saleslake.operators import active, quality
-from saleslake.plans import sales, store_jobs
+from saleslake.plans import customers as customer_jobs
+from saleslake.plans import modeling, sales, store_jobs
 from saleslake.session import scratch_dir
 from saleslake.sources import compaction, dimension, lake, scans, writers
 
@@ -137,3 +139,22 @@ def test_customers_over_ranges_are_counted_within_a_tenth(spark, sf_mid):
     error = active.measured_error(found, tx).toPandas()
     assert len(error) == found.count() and set(error.range_end) == {first + dt.timedelta(days=k) for k in range(9)}
     assert error.error_pct.max() < 10 and error.customers.max() > 500
+
+
+def test_an_export_reads_back_as_written(spark):
+    # Made-up text for the test: quotes, line breaks, outer spaces, and null beside the empty string.
+    rows = [('a "b", c', 1), ("two\nlines", None), ("", 3), (None, 4), (" x ", 5), ("back\\slash", 6)]
+    path = f"{scratch_dir(spark, 'test-export')}/rows"
+    writers.export_csv(spark.createDataFrame(rows, "name string, n int"), path)
+    back = spark.read.schema("name string, n int").options(**{**writers.EXACT_CSV, "nullValue": None, "multiLine": True}).csv(path)
+    assert sorted(map(str, map(tuple, back.collect()))) == sorted(map(str, rows))
+
+
+def test_basic_segments_hold_every_dated_customer_once(spark, sf_small):
+    found = modeling.segment_customers_basic(spark, sf_small).toPandas()
+    profile = customer_jobs.customer_profile(spark, sf_small).where("days_since_purchase is not null").toPandas()
+    assert sorted(found.customer_id) == sorted(profile.customer_id) and set(found.prediction) == {0, 1, 2}
+    columns = ["total_spent", "num_purchases", "days_since_purchase"]
+    centres = found.groupby("prediction")[columns].mean()
+    distance = np.stack([((found[columns] - centres.loc[k]) ** 2).sum(axis=1) for k in range(3)])
+    assert (distance.argmin(axis=0) == found.prediction).mean() > 0.97
