@@ -21,8 +21,10 @@ RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
-#: Share of its standing that a host passes on, and how often.
-PASSED_ON, ROUNDS = 0.85, 8
+#: Share of its standing that a host passes on.
+PASSED_ON = 0.85
+#: The scores have settled when a round changes them by less than this in sum and reaches no further host.
+TOLERANCE = 0.001
 #: A host is blocked if its distrust is this many times its trust.
 BLOCK_RATIO = 2.0
 
@@ -64,11 +66,15 @@ def host_standing(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     start = cut(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trusted", F.lit("distrust"), "distrusted")).alias("kind", "seed")).where("seed > 0"))
     total = start.groupBy("kind").agg(F.sum("seed").alias("all"))
     start = cut(start.join(total, "kind").select("kind", "host", (F.col("seed") / F.col("all")).alias("score")))
-    rank = start
-    for _ in range(ROUNDS):
+    rank, settled = start, start.isEmpty()
+    while not settled:
         moved = directed.join(rank, ["kind", "host"]).select("kind", F.col("to").alias("host"), (PASSED_ON * F.col("share") * F.col("score")).alias("score"))
         kept = start.select("kind", "host", ((1 - PASSED_ON) * F.col("score")).alias("score"))
-        rank = cut(moved.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        new = cut(moved.union(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        both = new.withColumn("n", F.lit(1)).union(rank.select("kind", "host", -F.col("score"), F.lit(-1)))
+        change = both.groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("score"), F.sum("n").alias("n"))
+        settled = change.agg((F.sum("score") < TOLERANCE) & (F.max("n") <= 0)).first()[0]
+        rank = new
     by_kind = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")]
     return rank.groupBy("host").agg(*by_kind)
 

@@ -1,3 +1,7 @@
+import random
+
+import numpy as np
+
 from saleslake.llm import url_filter
 
 
@@ -24,3 +28,26 @@ def test_rules_parts_and_link_graph(spark):
 
 def test_empty_table(spark):
     assert url_filter.judge(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_standing_equals_the_power_method(spark):
+    """Links at random, and a chain of hosts that is longer than the scores need to settle elsewhere."""
+    random_, n = random.Random(2), 40
+    edges = {(random_.randrange(20), random_.randrange(20)): random_.randint(1, 4) for _ in range(60)} | {(k, k + 1): 1 for k in range(19, n - 1)}
+    edges = {e: w for e, w in edges.items() if e[0] != e[1]}
+    seeds = [(str(k), float(k % 3 == 0), float(k % 5 == 1)) for k in range(10)]
+    rows = [(str(a), str(b), w) for (a, b), w in edges.items()]
+    found = {r.host: (r.trust, r.distrust) for r in url_filter.host_standing(
+        spark.createDataFrame(rows, "host string, to string, n long"), spark.createDataFrame(seeds, "host string, trusted double, distrusted double")).collect()}
+    for kind in (0, 1):
+        links = np.zeros((n, n))
+        for (a, b), w in edges.items():
+            links[(a, b) if kind == 0 else (b, a)] = w
+        links /= np.maximum(links.sum(axis=1, keepdims=True), 1)
+        start = np.array([seeds[k][1 + kind] if k < 10 else 0.0 for k in range(n)])
+        start /= start.sum()
+        score = start
+        for _ in range(300):
+            score = url_filter.PASSED_ON * score @ links + (1 - url_filter.PASSED_ON) * start
+        own = np.array([found.get(str(k), (0, 0))[kind] for k in range(n)])
+        assert np.abs(own - score).sum() < 0.01 and ((own > 0) == (score > 0)).all()
