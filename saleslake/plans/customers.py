@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslake import schemas, session
-from saleslake.operators import customers, dashboards, reports, timeseries
+from saleslake.operators import companions, customers, dashboards, reports, timeseries
 from saleslake.plans import DEFAULT_AS_OF, sales
 from saleslake.sources import dimension, files, lake, writers
 
@@ -134,3 +134,8 @@ def revenue_by_customer_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 @session.in_utc
 def sales_as_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.sales_as_of_customer(sales.enriched(spark, data_dir), lake.read_table(spark, data_dir, "customers"))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the five others that most of its buyers also bought."""
+    return companions.bought_together(sales.enriched(spark, data_dir))

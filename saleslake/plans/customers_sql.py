@@ -209,3 +209,15 @@ version AS (SELECT s.transaction_id, v.country, v.customer_tier, v.ingested_at
 SELECT s.transaction_id, customer_id, transaction_date, total_amount, country, customer_tier, ingested_at AS version_ingested_at
 FROM sale s LEFT JOIN version USING (transaction_id)
 """
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH bought AS (SELECT DISTINCT customer_id, product_id FROM ({ENRICHED_TRANSACTIONS_SQL}) WHERE customer_id != 'CUST0000000000'),
+buyer AS (SELECT product_id, count(*) AS buyers FROM bought GROUP BY 1),
+pair AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS shared_customers
+         FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id != b.product_id GROUP BY 1, 2)
+SELECT p.product_id, CAST(row_number() OVER (PARTITION BY p.product_id ORDER BY shared_customers DESC, c.buyers, companion_id) AS INTEGER) AS rank,
+       companion_id, shared_customers, {pct2('shared_customers', 'o.buyers')} AS share_pct,
+       CAST(shared_customers * (SELECT count(DISTINCT customer_id) FROM bought) AS DOUBLE) / CAST(o.buyers * c.buyers AS DOUBLE) AS lift
+FROM pair p JOIN buyer o ON o.product_id = p.product_id JOIN buyer c ON c.product_id = companion_id
+QUALIFY rank <= 5
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslake import session
-from saleslake.operators import graph
+from saleslake.operators import graph, referral_network
+from saleslake.plans import sales
 from saleslake.plans.customers import latest_customers
 from saleslake.sources import lake
 
@@ -33,3 +34,8 @@ def referral_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices, edges = _graph(spark, data_dir)
     return graph.label_propagation(vertices, edges, max_iter=5)
+
+
+def referral_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue that each customer has brought in through referrals, directly and further down the chain."""
+    return referral_network.referral_revenue(lake.read_table(spark, data_dir, "referrals"), sales.enriched(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from saleslake.plans.customers_sql import CURRENT_CUSTOMERS_SQL
+from saleslake.plans.sales_sql import ENRICHED_TRANSACTIONS_SQL, cents, dollars
 
 LAND_SALES_BATCHES_SQL = """
 SELECT 'sales' AS source, year, month, day, 'json' AS format, CAST(count(*) AS BIGINT) AS record_count,
@@ -69,3 +70,18 @@ SELECT customer_id, community FROM l{iterations}
 
 
 REFERRAL_COMMUNITIES_SQL = _label_propagation_sql(5)
+
+REFERRAL_REVENUE_SQL = f"""
+WITH RECURSIVE credit AS (
+  SELECT referred_id, referrer_id, referral_date FROM referrals WHERE referral_date IS NOT NULL AND referrer_id != referred_id
+  QUALIFY row_number() OVER (PARTITION BY referred_id ORDER BY referral_date, referrer_id) = 1),
+own AS (SELECT referrer_id, referred_id, coalesce(sum({cents('total_amount')}), 0) AS cents
+        FROM credit LEFT JOIN ({ENRICHED_TRANSACTIONS_SQL}) ON customer_id = referred_id AND transaction_date >= CAST(referral_date AS DATE)
+        GROUP BY ALL),
+reached AS (SELECT referrer_id, referred_id FROM credit
+            UNION SELECT r.referrer_id, c.referred_id FROM reached r JOIN credit c ON c.referrer_id = r.referred_id)
+SELECT referrer_id, direct_customers, direct_revenue, network_customers, network_revenue
+FROM (SELECT referrer_id, count(*) AS direct_customers, {dollars('sum(cents)')} AS direct_revenue FROM own GROUP BY 1)
+JOIN (SELECT r.referrer_id, count(*) AS network_customers, {dollars('sum(cents)')} AS network_revenue
+      FROM reached r JOIN own o USING (referred_id) WHERE r.referrer_id != referred_id GROUP BY 1) USING (referrer_id)
+"""

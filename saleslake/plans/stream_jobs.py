@@ -17,7 +17,7 @@ from saleslake import schemas, session
 from saleslake.operators import enrich, quality, reports
 from saleslake.plans import DEFAULT_AS_OF, DEFAULT_NOW
 from saleslake.sources import landing, lake, writers
-from saleslake.streaming import clicks, incremental, ingestion, late_clicks
+from saleslake.streaming import clicks, deduplication, incremental, ingestion, late_clicks
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +112,22 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.live_summary(writers.read_partitioned_parquet(spark, f"{root}/store/daily_summary")).select(*SUMMARY_REFRESH_COLUMNS)
 
 
+DEDUPLICATED_COLUMNS = ["transaction_id", "transaction_date", "customer_id", "product_id", "total_amount", "region", "copies"]
+
+
+def deduplicate_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw purchases in ingestion order into a table with one row for each transaction."""
+    root = session.scratch_dir(spark, "deduplicated")
+
+    def deliver() -> None:
+        stream = spark.readStream.schema(schemas.PURCHASES).parquet(f"{root}/incoming")
+        deduplication.run_deduplication(spark, stream, f"{root}/sales", f"{root}/checkpoint")
+
+    replay_as_files(lake.read_table(spark, data_dir, "purchases"), f"{root}/incoming",
+                    F.concat("year", "month", "day").cast("long"), 4, deliver)
+    return deduplication.stored_sales(spark, f"{root}/sales").select(*DEDUPLICATED_COLUMNS)
+
+
 CURATED_COLUMNS = ["year", "month", "day", "region", "total_transactions", "total_revenue",
                    "unique_customers", "weekend_transactions"]
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from saleslake.plans.customers_sql import RFM_FEATURES_SQL
-from saleslake.plans.sales_sql import DAILY_SUMMARY_SQL
+from saleslake.plans.sales_sql import DAILY_SUMMARY_SQL, ENRICHED_TRANSACTIONS_SQL
 
 INGESTION_METRICS_SQL = """
 SELECT CAST(to_timestamp(floor(epoch(started_at) / 300) * 300) AS TIMESTAMP) AS window_start,
@@ -57,3 +57,11 @@ SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, user_id,
        count(*) FILTER (NOT late) AS checkout_count, count(*) FILTER (late) AS late_count
 FROM checkout GROUP BY window_start, user_id
 """
+
+DEDUPLICATE_SALES_STREAM_SQL = f"""
+SELECT transaction_id, transaction_date, customer_id, product_id, total_amount, region, copies
+FROM ({ENRICHED_TRANSACTIONS_SQL})
+JOIN (SELECT transaction_id, count(*) AS copies FROM purchases
+      WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND total_amount > 0 AND quantity > 0 AND unit_price > 0
+      GROUP BY transaction_id) USING (transaction_id)
+"""

@@ -45,6 +45,8 @@ CASES = [
     (customers.sales_last_period, customers_sql.SALES_LAST_PERIOD_SQL),
     (customers.revenue_by_customer_tier, customers_sql.REVENUE_BY_CUSTOMER_TIER_SQL),
     (customers.sales_as_of_customer, customers_sql.SALES_AS_OF_CUSTOMER_SQL),
+    (customers.bought_together, customers_sql.BOUGHT_TOGETHER_SQL),
+    (graph_jobs.referral_revenue, lake_sql.REFERRAL_REVENUE_SQL),
     (store_jobs.cohort_retention, store_sql.COHORT_RETENTION_SQL),
     (store_jobs.monthly_conversion, store_sql.MONTHLY_CONVERSION_SQL),
     (stream_jobs.ingestion_metrics, stream_sql.INGESTION_METRICS_SQL),
@@ -65,6 +67,7 @@ WRITING_CASES = [
     (customers.sales_for_ingestion_day, customers_sql.SALES_FOR_INGESTION_DAY_SQL),
     (store_jobs.customer_upsert_batches, store_sql.CUSTOMER_UPSERT_BATCHES_SQL),
     (stream_jobs.refresh_daily_summary, stream_sql.REFRESH_DAILY_SUMMARY_SQL),
+    (stream_jobs.deduplicate_sales_stream, stream_sql.DEDUPLICATE_SALES_STREAM_SQL),
     (stream_jobs.late_click_policy, stream_sql.LATE_CLICK_POLICY_SQL),
     (lake_jobs.land_sales_batches, lake_sql.LAND_SALES_BATCHES_SQL),
     (lake_jobs.register_lake_tables, lake_sql.REGISTER_LAKE_TABLES_SQL),
