@@ -36,15 +36,21 @@ SCHEDULES = ((0.0, 2.0, 400), (0.5, 0.05, 1))
 
 def best_configuration(lengths: np.ndarray, values: np.ndarray, room: int) -> np.ndarray:
     """How often to take each length (ascending) so that they fit in `room` with the greatest total value."""
-    best, taken = np.zeros(room + 1), np.zeros(room + 1, np.int64)
+    best, taken = np.zeros(room + 1), np.full(room + 1, -1)
+    # Lengths that are worth more than the best that shorter ones make of the same room; the others are never needed.
+    useful, own, sizes, worth = 0, 0, np.empty_like(lengths), np.empty(len(lengths))
+    which = np.empty(len(lengths), np.int64)
     for size in range(1, room + 1):
-        fits = np.searchsorted(lengths, size, "right")
-        if not fits:
-            taken[size] = -1
-            continue
-        total = best[size - lengths[:fits]] + values[:fits]
-        taken[size] = k = int(np.argmax(total))
-        best[size] = total[k]
+        if useful:
+            total = best[size - sizes[:useful]] + worth[:useful]
+            k = int(total.argmax())
+            best[size], taken[size] = total[k], which[k]
+        if own < len(lengths) and lengths[own] == size:
+            if values[own] > best[size]:
+                best[size], taken[size] = values[own], own
+                sizes[useful], worth[useful], which[useful] = size, values[own], own
+                useful += 1
+            own += 1
     out = np.zeros(len(lengths), np.int64)
     while room > 0 and taken[room] >= 0:
         out[taken[room]] += 1

@@ -160,3 +160,23 @@ def test_files_hold_the_ids_of_a_large_vocabulary(spark, tmp_path):
     row, = sequence_files.write_sequences(documents(spark, [(1, "one two one")]), folder, 8, str(tmp_path / "large.json")).collect()
     reader = sequence_files.SequenceReader(f"{folder}/tokens-{row.file:06d}.arrow")
     assert reader.stretch(row["at"], row.n_tokens).tolist() == [2, 70_000, 2, 0]
+
+
+def test_best_configuration_drops_lengths_that_shorter_ones_outdo():
+    class Counted(np.ndarray):
+        seen = 0
+
+        def __getitem__(self, at):
+            out = super().__getitem__(at)
+            Counted.seen += np.size(out)
+            return out
+
+    rng = np.random.default_rng(3)
+    lengths, room = np.arange(1, 301), 300
+    values = lengths * rng.uniform(1, 2, 300)
+    best = np.zeros(room + 1)
+    for size in range(1, room + 1):
+        best[size] = (best[size - lengths[:size]] + values[:size]).max()
+    found = packing.best_configuration(lengths, values.view(Counted), room)
+    assert found @ lengths <= room and np.isclose(found @ values, best[room])
+    assert Counted.seen < 10 * len(lengths)  # not every length against every room
