@@ -13,7 +13,7 @@ from saleslake.operators import active, quality
 from saleslake.plans import customers as customer_jobs
 from saleslake.plans import modeling, sales, store_jobs
 from saleslake.session import scratch_dir
-from saleslake.sources import compaction, dimension, lake, scans, writers
+from saleslake.sources import compaction, dimension, lake, scans, transaction_index, writers
 
 
 def test_day_reports_add_up_and_read_one_partition(spark, sf_small):
@@ -158,3 +158,12 @@ def test_basic_segments_hold_every_dated_customer_once(spark, sf_small):
     centres = found.groupby("prediction")[columns].mean()
     distance = np.stack([((found[columns] - centres.loc[k]) ** 2).sum(axis=1) for k in range(3)])
     assert (distance.argmin(axis=0) == found.prediction).mean() > 0.97
+
+
+def test_index_is_searched_without_sending_a_load_to_the_driver(spark):
+    index = transaction_index.TransactionIndex(spark, f"{scratch_dir(spark, 'test-index')}/index")
+    stored = spark.createDataFrame([("T1", "2025", "01", "01"), ("T2", "2025", "01", "02")], "transaction_id string, year string, month string, day string")
+    index.add(stored, "2025-01")
+    ids = spark.createDataFrame([("T2",), ("T3",)], "transaction_id string")
+    assert index.days(ids, "2025-02") == ["2025/01/02"]
+    assert "Broadcast" not in index.holding(ids, "2025-02")._jdf.queryExecution().executedPlan().toString()
