@@ -2,7 +2,8 @@
 
 Customers and products become short vectors whose product says how much a customer prefers a product.
 The products of one block are sent to all tasks, which score their customers against it and keep the
-best few that the customer does not own. No table of customers times products is ever made.
+best few that the customer does not own. Long vectors come first: a customer is done as soon as no
+shorter one can reach the scores found. No table of customers times products is ever made.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PRODUCTS = 5
-#: Products whose vectors are sent to the tasks at once, and scores that a task holds at once.
-BLOCK_PRODUCTS, BLOCK_SCORES = 200_000, 4_000_000
+#: Products whose vectors are sent to the tasks at once, scores that a task holds at once, and products that it scores at once.
+BLOCK_PRODUCTS, BLOCK_SCORES, SCORED_PRODUCTS = 200_000, 4_000_000, 1_000
 
 
 def numbered(values: DataFrame, name: str, path: str) -> DataFrame:
@@ -48,23 +49,41 @@ def _best(block, first: int, number: int) -> Callable[[Iterator[pa.RecordBatch]]
     """Each customer's best products of one block among those that they do not own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, vectors = block.value
+        products, vectors, norms = block.value
         place = np.full(int(products.max()) - first + 1, -1)
         place[products - first] = np.arange(len(products))
-        step = max(1, BLOCK_SCORES // len(products))
+        step = BLOCK_SCORES // SCORED_PRODUCTS
         for batch in (b.slice(at, step) for b in batches for at in range(0, b.num_rows, step)):
-            scores = np.stack(batch.column("features").to_numpy(zero_copy_only=False)) @ vectors.T
+            who = np.stack(batch.column("features").to_numpy(zero_copy_only=False))
+            reach = np.linalg.norm(who, axis=1) * (1 + 1e-5)  # more than rounding can add to a score
             owned = batch.column("owned")
             row = np.repeat(np.arange(batch.num_rows), owned.value_lengths().to_numpy())
             own = owned.flatten().to_numpy() - first
             inside = (own >= 0) & (own < len(place))
-            scores[row[inside], place[own[inside]]] = -np.inf
-            best = np.argpartition(-scores, min(number, len(products)) - 1, axis=1)[:, :number]
-            customer, score = np.repeat(np.arange(batch.num_rows), best.shape[1]), np.take_along_axis(scores, best, 1).ravel()
-            found = np.isfinite(score)
+            row, own = row[inside], place[own[inside]]
+            order = np.argsort(own)
+            row, own = row[order], own[order]
+            best, which = np.full((batch.num_rows, number), -np.inf, who.dtype), np.zeros((batch.num_rows, number), np.int64)
+            for low in range(0, len(products), SCORED_PRODUCTS):
+                # No later product can score more than the product of both lengths.
+                live = np.flatnonzero(reach * norms[low] > best.min(axis=1))
+                if not len(live):
+                    break
+                scores = who[live] @ vectors[low: low + SCORED_PRODUCTS].T
+                at = slice(*np.searchsorted(own, [low, low + SCORED_PRODUCTS]))
+                line = np.full(batch.num_rows, -1)
+                line[live] = np.arange(len(live))
+                some = line[row[at]] >= 0
+                scores[line[row[at]][some], own[at][some] - low] = -np.inf
+                top = np.argpartition(-scores, min(number, scores.shape[1]) - 1, axis=1)[:, :number]
+                score = np.concatenate([best[live], np.take_along_axis(scores, top, 1)], axis=1)
+                kept = np.argpartition(-score, number - 1, axis=1)[:, :number]
+                best[live] = np.take_along_axis(score, kept, 1)
+                which[live] = np.take_along_axis(np.concatenate([which[live], top + low], axis=1), kept, 1)
+            customer, found = np.repeat(np.arange(batch.num_rows), number), np.isfinite(best).ravel()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("customer").take(pa.array(customer[found])), pa.array(products[best.ravel()[found]].astype(np.int32)),
-                 pa.array(score[found].astype(np.float64))], ["customer", "product", "score"])
+                [batch.column("customer").take(pa.array(customer[found])), pa.array(products[which.ravel()[found]].astype(np.int32)),
+                 pa.array(best.ravel()[found].astype(np.float64))], ["customer", "product", "score"])
 
     return run
 
@@ -79,7 +98,12 @@ def best_products(model: ALSModel, strengths: DataFrame, number: int = PRODUCTS)
     most, found = model.itemFactors.agg(F.max("id")).first()[0], None
     for first in range(0, (most if most is not None else -1) + 1, BLOCK_PRODUCTS):
         vectors = model.itemFactors.where(F.col("id").between(first, first + BLOCK_PRODUCTS - 1)).orderBy("id").toArrow()  # BLOCK_PRODUCTS at most
-        block = spark.sparkContext.broadcast((vectors.column("id").to_numpy(), np.stack(vectors.column("features").to_numpy())))
+        if not vectors.num_rows:
+            continue
+        features = np.stack(vectors.column("features").to_numpy())
+        norms = np.linalg.norm(features, axis=1)
+        order = np.argsort(-norms, kind="stable")
+        block = spark.sparkContext.broadcast((vectors.column("id").to_numpy()[order], features[order], norms[order]))
         rows = customers.mapInArrow(_best(block, first, number), "customer int, product int, score double")
         found = rows if found is None else found.unionByName(rows)
     if found is None:

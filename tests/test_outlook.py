@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +116,32 @@ def test_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     for job in (outlook_jobs.churn_prediction, outlook_jobs.next_year_revenue, outlook_jobs.product_recommendations, outlook_jobs.segment_migration):
         assert job(spark, folder).count() >= 0
+
+
+def test_customers_are_scored_only_against_products_that_can_reach_them():
+    # A few long vectors lead, and each customer likes them; the many short ones cannot compete.
+    rng = np.random.default_rng(1)
+    vectors = np.abs(rng.normal(size=(5000, 4))).astype(np.float32)
+    vectors[20:] /= 100
+    norms = np.linalg.norm(vectors, axis=1)
+    order = np.argsort(-norms, kind="stable")
+
+    class Counted(np.ndarray):
+        seen = 0
+
+        def __getitem__(self, at):
+            if isinstance(at, slice):
+                Counted.seen += len(range(*at.indices(len(self))))
+            return np.asarray(super().__getitem__(at))
+
+    who = np.abs(rng.normal(size=(30, 4))).astype(np.float32)
+    owned = [sorted(rng.choice(5000, 5, replace=False).tolist()) + [int(order[0])] for _ in who]
+    block = SimpleNamespace(value=(order, vectors[order].view(Counted), norms[order]))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(30), pa.int32()), pa.array(who.tolist(), pa.list_(pa.float32())), pa.array(owned, pa.list_(pa.int32()))],
+                                       ["customer", "features", "owned"])
+    found = pa.Table.from_batches(recommendations._best(block, 0, 5)(iter([batch]))).to_pandas()
+    scores = who @ vectors.T
+    for customer, own in enumerate(owned):
+        scores[customer, own] = -np.inf
+        assert set(found[found.customer == customer]["product"]) == set(np.argsort(-scores[customer])[:5].tolist())
+    assert Counted.seen == recommendations.SCORED_PRODUCTS
