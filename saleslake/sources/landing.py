@@ -15,14 +15,15 @@ def land_batches(df: DataFrame, root: str, source: str = "sales", fmt: str = "js
     """Append rows as text files under ``root/source=<source>/year=/month=/day=``.
 
     The folders come from each row's own year, month and day; JSON Lines by default, CSV with
-    a header on request. Any other format raises before anything is written. Returns the folder.
+    a header on request. The text is compressed, as it repeats every column name in every row. Any
+    other format raises before anything is written. Returns the folder.
     """
     fmt = (fmt or "json").lower()
     if fmt not in LANDING_FORMATS:
         raise ValueError(f"unsupported landing format {fmt!r}; use one of {LANDING_FORMATS}")
     path = f"{root.rstrip('/')}/source={source}"
     writer = (df.hint("rebalance", *schemas.PARTITION_COLUMNS).write.mode("append")
-              .partitionBy(*schemas.PARTITION_COLUMNS))
+              .option("compression", "gzip").partitionBy(*schemas.PARTITION_COLUMNS))
     with session.scoped_conf(df.sparkSession, session.WRITE_CONF):
         if fmt == "json":
             writer.option("ignoreNullFields", False).json(path)

@@ -199,3 +199,10 @@ def test_replay_keeps_rows_without_a_key_and_their_order(spark):
                     lambda: arrived.append({r.id for r in spark.read.parquet(os.path.join(root, "in")).collect()}))
     assert len(arrived) == 4 and arrived[-1] == set(range(40)) and {0, 5, 10, 35} <= arrived[0]
     assert all(max(a - {0, 5, 10, 15, 20, 25, 30, 35}) < min(b - a) for a, b in zip(arrived, arrived[1:]))
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_landed_text_is_compressed(spark, fmt):
+    path = landing.land_batches(purchases(spark), tempfile.mkdtemp(prefix="saleslake-land-"), "sales", fmt)
+    names = [name for _, _, files in os.walk(path) for name in files if name.startswith("part-")]
+    assert names and all(name.endswith(f".{fmt}.gz") for name in names)
