@@ -27,7 +27,7 @@ def replay_as_files(df: DataFrame, folder: str, order_key: Column, arrivals: int
     """Write ``df`` into ``folder`` as consecutive ranges of ``order_key`` and call ``deliver`` after each.
 
     Rows without a key come first. The range bounds come from one approximate-quantile aggregate.
-    A range is written in parallel; adaptive execution makes one file of a small one.
+    A range is written in parallel by the tasks that read it, without a shuffle.
     """
     key = df.withColumn("_k", order_key)
     probs = [i / arrivals for i in range(1, arrivals)]
@@ -35,7 +35,7 @@ def replay_as_files(df: DataFrame, folder: str, order_key: Column, arrivals: int
     bounds = sorted(set(bounds))
     number = sum((F.when(F.col("_k") > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
     for i in range(len(bounds) + 1):
-        key.where(number == i).drop("_k").hint("rebalance").write.mode("append").parquet(folder)
+        key.where(number == i).drop("_k").write.mode("append").parquet(folder)
         deliver()
     return folder
 

@@ -69,12 +69,13 @@ def refresh_summary(spark: SparkSession, raw_stream: DataFrame, store: str, chec
             keep = local.join(ids, "transaction_id", "left_anti")
             rewritten = keep.unionByName(copies)
         else:
-            rewritten, days = mark(new), own
-        # Stage the new partition contents before the table changes.
-        rewritten.write.mode("overwrite").parquet(f"{stage}/rows")
-        staged = spark.read.schema(stored_schema).parquet(f"{stage}/rows")
+            stored, rewritten, days = None, mark(new), own
+        if stored is not None:
+            # Stage the new partition contents before the table that they come from changes.
+            rewritten.write.mode("overwrite").parquet(f"{stage}/rows")
+            rewritten = spark.read.schema(stored_schema).parquet(f"{stage}/rows")
         parts = spark.createDataFrame([tuple(part or None for part in day.split("/")) for day in days], ", ".join(f"{k} string" for k in keys))
-        writers.write_partitioned(staged, enriched_path, keys, dynamic=True)
+        writers.write_partitioned(rewritten, enriched_path, keys, dynamic=True)
         fresh = live_rows(writers.read_partitioned_parquet(spark, enriched_path, stored_schema)
                           .filter(transaction_index.in_days(days)))
         summary = reports.daily_summary(fresh, as_of)

@@ -206,3 +206,10 @@ def test_landed_text_is_compressed(spark, fmt):
     path = landing.land_batches(purchases(spark), tempfile.mkdtemp(prefix="saleslake-land-"), "sales", fmt)
     names = [name for _, _, files in os.walk(path) for name in files if name.startswith("part-")]
     assert names and all(name.endswith(f".{fmt}.gz") for name in names)
+
+
+def test_replayed_rows_are_written_without_a_shuffle(spark, monkeypatch):
+    rows, hints = spark.range(100), []
+    monkeypatch.setattr(type(rows), "hint", lambda df, name, *_: hints.append(name) or df)
+    folder = replay_as_files(rows, os.path.join(tempfile.mkdtemp(prefix="saleslake-replay-"), "in"), F.col("id"), 3)
+    assert not hints and sorted(r.id for r in spark.read.parquet(folder).collect()) == list(range(100))
