@@ -28,7 +28,7 @@ from .words import SPACED, Words
 
 SEED_WORDS = 5
 #: One run in this many is a seed, by its hash alone: words that change nearby do not matter.
-SEED_SHARE = 4
+SEED_SHARE = 3
 #: Passages have this many words and this share of equal words at least.
 PASSAGE_WORDS = 50
 IDENTITY = 0.75
@@ -43,6 +43,8 @@ CORE_WINDOW = 16
 CORE_WORDS = PASSAGE_WORDS - CORE_WINDOW + 1
 #: Bits in a map for each repeated core, and its smallest and largest size. Cores that share a bit only add seeds.
 CORE_BITS, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
+#: Bits of a stretch's own hash beside those of its core.
+WHOLE_BITS = 24
 #: A seed that stands more often in one batch of texts is linked there already.
 BUSY_SEED = 64
 
@@ -75,13 +77,21 @@ class Stretches:
 def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, data, bounds in pieces(batches):
         found = Stretches(Words(data, bounds, SPACED))
-        yield pa.RecordBatch.from_arrays([pa.array(found.cores), pa.array(found.whole().view(np.int64).astype(np.int32))], ["core", "whole"])
+        # Both hashes share one number: these rows are many, and each is shuffled.
+        low = np.uint64((1 << WHOLE_BITS) - 1)
+        both = np.sort(found.cores.view(np.uint64) << np.uint64(WHOLE_BITS) | found.whole() & low)
+        # Of the stretches here with one core, the lowest and the highest tell whether there are several and whether they differ.
+        new = np.diff(both >> np.uint64(WHOLE_BITS)) != 0
+        ends = np.ones(len(both), bool)
+        ends[1:-1] = new[:-1] | new[1:]
+        yield pa.RecordBatch.from_arrays([pa.array(both[ends].view(np.int64))], ["stretch"])
 
 
 def _core_maps(texts: DataFrame) -> np.ndarray:
     """Two bit maps: cores that stand in several stretches, and those whose stretches differ."""
-    cores = cut(texts.mapInArrow(_cores, "core long, whole int").groupBy("core").agg(
-        F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1"))
+    core = F.shiftrightunsigned("stretch", WHOLE_BITS)
+    cores = cut(texts.mapInArrow(_cores, "stretch long").repartition(core).groupBy(core.alias("core")).agg(
+        F.count("*").alias("n"), F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("n > 1"))
     size = min(max(1 << (CORE_BITS * cores.count()).bit_length(), LEAST_BITS), MOST_BITS)
     bit = F.pmod("core", F.lit(size)) + 1
     both = F.when(F.col("low") != F.col("high"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
@@ -96,7 +106,7 @@ def _core_maps(texts: DataFrame) -> np.ndarray:
 def _window_seeds(words: Words, maps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and first words of repeated stretches: as a whole if all copies are alike, else window by window."""
     found = Stretches(words)
-    bit = found.cores % (8 * maps.shape[1])
+    bit = (found.cores & (1 << 64 - WHOLE_BITS) - 1) % (8 * maps.shape[1])
     repeated, varied = (maps[:, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
     alike = repeated & ~varied
     windows = found.windows[np.repeat(varied, found.sizes)]
@@ -125,8 +135,22 @@ def _linked_here(seeds: np.ndarray, text: np.ndarray, place: np.ndarray, rank: n
     return seeds, first
 
 
+def packed(place: F.Column) -> F.Column:
+    """A place, `copy` << 32 | byte, with its zero bytes in one run, as that compresses best."""
+    return F.shiftleft(place, 48).bitwiseOR(place.bitwiseAND(0xFFFF << 32)).bitwiseOR(F.shiftright(place, 16).bitwiseAND(0xFFFF))
+
+
+def unpacked(place: str, copy: str, at: str) -> list[F.Column]:
+    """Both numbers of a packed place as columns."""
+    return [F.expr(f"int(({place} >> 32) & 65535)").alias(copy), F.expr(f"int(shiftrightunsigned({place}, 48) | ({place} & 65535) << 16)").alias(at)]
+
+
 def _seeds(maps) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Picked 5-word runs, as even hashes, and windows, as odd ones."""
+    """Picked 5-word runs, as even hashes, and windows, as odd ones.
+
+    Seeds are most of what is shuffled, so 48 bits of the hash share a number with the low 16 bits of the place in
+    the text, and its high bits one with the text's `copy`. Columns stand in an order that leaves their zero bytes
+    in one run, as that compresses best."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in pieces(batches):
@@ -140,12 +164,12 @@ def _seeds(maps) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch
             text = np.searchsorted(words.first, at, "right") - 1
             place = (words.starts[at] - bounds[text]).astype(np.int32)
             seeds, first = _linked_here(seeds, text, place, pc.rank(rows.column("doc_id"), tiebreaker="dense").to_numpy())
-            # Both numbers of a place share one column: seeds are most of what is shuffled.
-            place = pa.array(rows.column("text_key").to_numpy().astype(np.int64)[text] << 32 | place)
+            copy, place = rows.column("copy").to_numpy().astype(np.int64)[text], place.astype(np.int64)
+            high, seeds = pa.array(copy << 48 | place >> 16), seeds.view(np.int64) << 16 | place & 65535
             ids = rows.column("doc_id").take(pa.array(text))
-            own = pa.StructArray.from_arrays([ids, place], ["doc_id", "place"])
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), place, ids, own.take(pa.array(first, mask=first < 0))],
-                                             ["seed", "place", "doc_id", "first"])
+            own = pa.StructArray.from_arrays([ids, pa.array(copy << 32 | place)], ["doc_id", "place"])
+            yield pa.RecordBatch.from_arrays([own.take(pa.array(first, mask=first < 0)), high, pa.array(seeds), ids],
+                                             ["first", "high", "seed", "doc_id"])
 
     return run
 
@@ -193,7 +217,7 @@ def chains(x: np.ndarray, y: np.ndarray, enough: np.ndarray | None = None) -> li
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of each document with each first document; rows come sorted by both and `at`."""
-    names, held = ["doc_id", "text_key", "first_id", "first_key"], None
+    names, held = ["doc_id", "copy", "first_id", "first_copy"], None
 
     def run(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         x, y, window = (table.column(c).to_numpy() for c in ("at", "first_at", "window"))
@@ -283,6 +307,27 @@ def extended(a: np.ndarray, b: np.ndarray, start: np.ndarray, room: np.ndarray,
     return done
 
 
+def completed(a: np.ndarray, b: np.ndarray, ends: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many words short stretches grow at their start and end to have PASSAGE_WORDS words.
+
+    `ends` are the words before and behind each stretch and `room` the words that may be looked at there, both
+    for `a` and `b`. The new ends are equal words as well, with the fewest changed ones between; 0 where that
+    would leave too few equal words."""
+    reach, gains = np.arange(PASSAGE_WORDS), []
+    for at, left, step in zip(ends, room, (-1, 1)):
+        own, other = (words.take(first[:, None] + step * reach, mode="clip") for words, first in zip((a, b), at))
+        same = (own == other) & (reach < left.min(axis=0)[:, None])
+        gain = np.where(same, np.cumsum(np.where(same, 1 - IDENTITY, -IDENTITY), axis=1), -np.inf)
+        gains.append(np.pad(gain, ((0, 0), (1, 0))).astype(np.float32))
+    size = (ends[1] - ends[0] - 1).min(axis=0)
+    total = gains[0][:, :, None] + gains[1][:, None, :]
+    total[size[:, None, None] + np.add.outer(np.arange(PASSAGE_WORDS + 1), np.arange(PASSAGE_WORDS + 1)) < PASSAGE_WORDS] = -np.inf
+    total = total.reshape(len(size), (PASSAGE_WORDS + 1) ** 2)
+    best = total.argmax(axis=1)
+    enough = total[np.arange(len(size)), best] + (1 - IDENTITY) * size >= 0
+    return np.where(enough, np.stack(np.divmod(best, PASSAGE_WORDS + 1)), 0)
+
+
 def edits(a: np.ndarray, b: np.ndarray) -> int:
     """Edit distance of two word sequences; equal words at both ends do not count."""
     for _ in range(2):
@@ -324,6 +369,11 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = sides[0].hashes, sides[1].hashes
         first = first - extended(left, right, first - 1, first - low, -1)
         last = last + extended(left, right, last, high - last)
+        # A changed word near an end must not cost a passage the words behind it that it needs.
+        short = np.flatnonzero((last - first).min(axis=0) < PASSAGE_WORDS)
+        before, behind = completed(left, right, np.stack([first - 1, last])[:, :, short], np.stack([first - low, high - last])[:, :, short])
+        first[:, short] -= before
+        last[:, short] += behind
         same = (np.diff(last - first, axis=0)[0] == 0) & (PrefixHash(left).of(first[0], last[0]) == PrefixHash(right).of(first[1], last[1]))
         rows, out = [], []
         for i in np.flatnonzero((last - first).min(axis=0) >= PASSAGE_WORDS).tolist():
@@ -350,30 +400,31 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows that repeat an id are no copies of each other.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.where("doc_id is not null").select("doc_id", F.hash("text").alias("text_key"), "text")
+    # `copy` tells apart the texts of a repeated id. Two that agree in it are both compared, word by word.
+    texts = docs.where("doc_id is not null").selectExpr("doc_id", "hash(text) & 65535 AS copy", "text")
     maps = docs.sparkSession.sparkContext.broadcast(_core_maps(texts))
-    seeds = texts.mapInArrow(_seeds(maps), f"seed long, place long, doc_id {kind}, first struct<doc_id: {kind}, place: long>")
+    seeds = texts.mapInArrow(_seeds(maps), f"first struct<doc_id: {kind}, place: long>, high long, seed long, doc_id {kind}")
+    seeds = seeds.repartition(F.expr("seed >> 16")).selectExpr(
+        "seed >> 16 AS seed", "first", "doc_id", "shiftrightunsigned(high, 48) << 32 | (high & 65535) << 16 | seed & 65535 AS place")
     in_order = Window.partitionBy("seed").orderBy("doc_id", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = F.coalesce("first", F.first(F.struct("doc_id", "place")).over(in_order))
-    keys = ["doc_id", "text_key", "first_id", "first_key"]
-    hits = seeds.withColumn("first", first).where("doc_id != first.doc_id").selectExpr(
-        "doc_id", "first.doc_id AS first_id", "place", "first.place AS first_place", "seed % 2 != 0 AS window")
+    first = {c: F.coalesce(f"first.{c}", F.first(c).over(in_order)) for c in ("place", "doc_id")}
+    hits = (seeds.select("seed", "place", "doc_id", first["place"].alias("first_place"), first["doc_id"].alias("first_id")).where("doc_id != first_id")
+            .select(F.expr("seed % 2 != 0").alias("window"), packed(F.col("place")).alias("place"), "doc_id", packed(F.col("first_place")).alias("first_place"), "first_id"))
     found = (hits.repartition("doc_id", "first_id")
-             .selectExpr("doc_id", "int(place >> 32) AS text_key", "first_id", "int(first_place >> 32) AS first_key",
-                         "int(place & 4294967295) AS at", "int(first_place & 4294967295) AS first_at", "window")
-             .sortWithinPartitions(*keys, "at", "first_at", F.desc("window"))
-             .mapInArrow(_chained, f"doc_id {kind}, text_key int, first_id {kind}, first_key int, start int, end int, first_start int, first_end int"))
+             .select("doc_id", "first_id", *unpacked("place", "copy", "at"), *unpacked("first_place", "first_copy", "first_at"), "window")
+             .sortWithinPartitions("doc_id", "copy", "first_id", "first_copy", "at", "first_at", F.desc("window"))
+             .mapInArrow(_chained, f"doc_id {kind}, copy int, first_id {kind}, first_copy int, start int, end int, first_start int, first_end int"))
 
     def cut_out(text: str, start: str, end: str, name: str) -> list[F.Column]:
         at = F.greatest(F.col(start) - MARGIN_BYTES, F.lit(0))
         return [F.substring(F.col(text).cast("binary"), at + 1, F.col(end) + 2 * MARGIN_BYTES - at).alias(name), at.alias(f"{name}_at")]
 
-    texts = texts.repartition("doc_id", "text_key")  # one shuffle for both joins
-    firsts_text = texts.select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key"), F.col("text").alias("first_text"))
-    slices = (found.join(texts, ["doc_id", "text_key"])
-              .select(*found.columns, *cut_out("text", "start", "end", "slice"))
-              .join(firsts_text, ["first_id", "first_key"])
-              .select(*found.columns, "slice", "slice_at", *cut_out("first_text", "first_start", "first_end", "first_slice")))
+    texts = texts.repartition("doc_id", "copy")  # one shuffle for both joins
+    firsts_text = texts.select(F.col("doc_id").alias("first_id"), F.col("copy").alias("first_copy"), F.col("text").alias("first_text"))
+    slices = (found.join(texts, ["doc_id", "copy"])
+              .select(*found.columns, F.hash("text").alias("text_key"), *cut_out("text", "start", "end", "slice"))
+              .join(firsts_text, ["first_id", "first_copy"])
+              .select(*found.columns, "text_key", "slice", "slice_at", *cut_out("first_text", "first_start", "first_end", "first_slice")))
     return slices.mapInArrow(_aligned, f"doc_id {kind}, text_key int, start long, end long, first_id {kind}, first_start long, n_words long, identity double")
 
 

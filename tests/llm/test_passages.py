@@ -136,3 +136,33 @@ def test_agreement_from_many_places_at_once():
     assert passages.extended(own, other, start, room).T.tolist() == [[40, 39], [10, 10], [2, 2]]
     assert passages.extended(own, other, np.array([[39], [38]]), np.array([[40], [39]]), -1).T.tolist() == [[40, 39]]
     assert passages.edits(own, other) == 2
+
+
+def test_changed_words_near_its_ends_cost_a_passage_nothing(spark):
+    """50 words, of which the second, the last but one and three others are replaced."""
+    rows = []
+    for i in range(0, 40, 2):
+        passage = words(1500 + i, 50)
+        edited = [w if at not in (1, 15, 24, 36, 48) else "new" for at, w in enumerate(passage)]
+        rows += [(i, " ".join(words(1600 + i, 40) + passage + words(1700 + i, 9))), (i + 1, " ".join(words(1800 + i, 30) + edited + words(1900 + i, 9)))]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.first_id, r.n_words, r.identity) for r in found) == [(i + 1, i, 50, 0.9) for i in range(0, 40, 2)]
+
+
+def test_short_stretches_grow_to_equal_words_only():
+    """Words 10 to 54 agree, then 55 to 57 differ and 58 to 60 agree; nothing else does."""
+    own, other = np.arange(100, dtype=np.uint64), np.arange(100, 200, dtype=np.uint64)
+    other[10:55], other[58:61] = own[10:55], own[58:61]
+    ends, room = np.array([[[9], [9]], [[55], [55]]]), np.array([[[10], [10]], [[45], [45]]])
+    assert passages.completed(own, other, ends, room).T.tolist() == [[0, 6]]
+    assert passages.completed(own, other, ends, np.minimum(room, 3)).T.tolist() == [[0, 0]]
+
+
+def test_long_texts_keep_their_places(spark):
+    """The passage lies past the first 65,536 bytes, and both ids stand for two texts each."""
+    passage = words(2000, 60)
+    long = [" ".join(words(2001 + i, 12_000) + passage + words(2003 + i, 5)) for i in range(2)]
+    rows = [(1, long[0]), (1, " ".join(words(2005, 70))), (2, long[1]), (2, " ".join(words(2006, 70)))]
+    one, = passages.repeated_passages(documents(spark, rows)).collect()
+    at = [text.index(" ".join(passage)) for text in long]
+    assert min(at) > 65_536 and (one.doc_id, one.first_id, one.n_words, one.first_start, one.start) == (2, 1, 60, *at)
