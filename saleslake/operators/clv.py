@@ -29,6 +29,10 @@ PAYMENT_COLUMNS = [indicator_name("payment", v) for v in PAYMENT_VALUES]
 MODEL_FEATURES = (["total_spent", "purchase_count", "days_since_purchase"] + SCORE_COLUMNS
                   + ["segment_encoded"] + REGION_COLUMNS + PAYMENT_COLUMNS)
 
+# Each partition sums up its rows for every node of every tree and sends that on, which costs more than the
+# rows themselves while partitions are small. So the forest is fitted on fewer of them than other models.
+FOREST_TASKS = 12
+
 # Recommendation tiers: (lower bound exclusive, name) checked in order, then the At-Risk rule.
 RECOMMENDATION_TIERS = ["VIP Treatment", "Premium Care", "Growth Potential"]
 AT_RISK_ACTION = "Retention Focus"
@@ -115,9 +119,11 @@ def train_clv_model(train: DataFrame, features: Sequence[str] = MODEL_FEATURES,
         VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep"),
         RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="predicted_clv",
                               numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=1,
-                              featureSubsetStrategy="all", seed=seed),
+                              featureSubsetStrategy="all", seed=seed,
+                              # Customers keep their place in each tree, instead of walking down from its root at every level.
+                              cacheNodeIds=True),
     ])
-    return pipeline.fit(segmentation.fixed_layout(train))
+    return pipeline.fit(segmentation.fixed_layout(train, FOREST_TASKS))
 
 
 def predict_clv(model: PipelineModel, customers: DataFrame) -> DataFrame:

@@ -52,20 +52,20 @@ def scale_features(rfm: DataFrame, cols: Sequence[str] = SEGMENT_FEATURES) -> Da
     return rows.select(*out)
 
 
-# Rows in a partition that models are fitted on: few while there is work for less than 64 tasks, then many.
-SMALL_FIT_ROWS, LARGE_FIT_ROWS = 2_000, 200_000
+# Rows in a partition that models are fitted on: few while there is work for less than FIT_TASKS tasks, then many.
+SMALL_FIT_ROWS, LARGE_FIT_ROWS, FIT_TASKS = 2_000, 200_000, 64
 
 
-def fit_partitions(rows: int) -> int:
+def fit_partitions(rows: int, tasks: int = FIT_TASKS) -> int:
     """Partitions for a fit; they follow from the number of rows alone, so the same data has the same layout."""
-    return max(1, min(rows // SMALL_FIT_ROWS, 64), rows // LARGE_FIT_ROWS)
+    return max(1, min(rows // SMALL_FIT_ROWS, tasks), rows // LARGE_FIT_ROWS)
 
 
-def fixed_layout(rows: DataFrame) -> DataFrame:
+def fixed_layout(rows: DataFrame, tasks: int = FIT_TASKS) -> DataFrame:
     """Rows dealt out by a hash of customer_id and sorted, however they were stored before.
 
     Seeded model fits sample by partition and position, so the same customers give the same model."""
-    return rows.repartition(fit_partitions(rows.count()), "customer_id").sortWithinPartitions("customer_id")
+    return rows.repartition(fit_partitions(rows.count(), tasks), "customer_id").sortWithinPartitions("customer_id")
 
 
 def fit_kmeans(features: DataFrame, cols: Sequence[str], k: int, seed: int, max_iter: int) -> PipelineModel:

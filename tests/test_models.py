@@ -128,3 +128,11 @@ def test_bracketed_quantiles_equal_exact_percentile(spark, n, accuracy):
     assert by.keys() == exact.keys()
     for g in exact:
         assert by[g] == pytest.approx(exact[g], rel=1e-12)
+
+
+def test_the_forest_is_fitted_on_few_partitions(spark, monkeypatch):
+    """What a deep forest sends around grows with its nodes times the partitions, not with the customers."""
+    partitions = []
+    monkeypatch.setattr(clv.Pipeline, "fit", lambda pipeline, rows: partitions.append(rows.rdd.getNumPartitions()))
+    clv.train_clv_model(spark.range(60_000).selectExpr("string(id) AS customer_id"))
+    assert partitions == [12]
