@@ -32,6 +32,11 @@ MODEL_FEATURES = (["total_spent", "purchase_count", "days_since_purchase"] + SCO
 # Each partition sums up its rows for every node of every tree and sends that on, which costs more than the
 # rows themselves while partitions are small. So the forest is fitted on fewer of them than other models.
 FOREST_TASKS = 12
+# Memory for the sums of the nodes that are split in one pass: enough for the widest level of the forest (about 340 MB).
+FOREST_MEMORY_MB = 512
+# Customers sorted by these are followed by similar ones, which take the same branches in most trees. So the nodes they
+# meet are still in the processor's cache, both when the forest is fitted and when it scores.
+SIMILAR_ORDER = ["days_since_purchase", "total_spent"]
 
 # Recommendation tiers: (lower bound exclusive, name) checked in order, then the At-Risk rule.
 RECOMMENDATION_TIERS = ["VIP Treatment", "Premium Care", "Growth Potential"]
@@ -113,17 +118,19 @@ def train_test_split(df: DataFrame, seed: int = 42, test_fraction: float = 0.2)
 
 def train_clv_model(train: DataFrame, features: Sequence[str] = MODEL_FEATURES,
                     label: str = "clv_12_months", seed: int = 42, num_trees: int = 100,
-                    max_depth: int = 10) -> PipelineModel:
-    """Random forest regression on the customer features (all features tried at every split)."""
+                    max_depth: int = 10, order: Sequence[str] = ()) -> PipelineModel:
+    """Random forest regression on the customer features (all features tried at every split).
+
+    The fit is faster on many customers if ``order`` names columns that put similar ones next to each other."""
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep"),
         RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="predicted_clv",
                               numTrees=num_trees, maxDepth=max_depth, minInstancesPerNode=1,
                               featureSubsetStrategy="all", seed=seed,
                               # Customers keep their place in each tree, instead of walking down from its root at every level.
-                              cacheNodeIds=True),
+                              cacheNodeIds=True, maxMemoryInMB=FOREST_MEMORY_MB),
     ])
-    return pipeline.fit(segmentation.fixed_layout(train, FOREST_TASKS))
+    return pipeline.fit(segmentation.fixed_layout(train, FOREST_TASKS, order))
 
 
 def predict_clv(model: PipelineModel, customers: DataFrame) -> DataFrame:

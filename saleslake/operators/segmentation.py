@@ -57,15 +57,17 @@ SMALL_FIT_ROWS, LARGE_FIT_ROWS, FIT_TASKS = 2_000, 200_000, 64
 
 
 def fit_partitions(rows: int, tasks: int = FIT_TASKS) -> int:
-    """Partitions for a fit; they follow from the number of rows alone, so the same data has the same layout."""
-    return max(1, min(rows // SMALL_FIT_ROWS, tasks), rows // LARGE_FIT_ROWS)
+    """Partitions for a fit; they follow from the number of rows alone, so the same data has the same layout.
 
+    Above ``tasks`` they are a multiple of it: every pass of a fit waits for its last task, so none should run on its own."""
+    return max(1, min(rows // SMALL_FIT_ROWS, tasks), rows // LARGE_FIT_ROWS // tasks * tasks)
 
-def fixed_layout(rows: DataFrame, tasks: int = FIT_TASKS) -> DataFrame:
-    """Rows dealt out by a hash of customer_id and sorted, however they were stored before.
+
+def fixed_layout(rows: DataFrame, tasks: int = FIT_TASKS, order: Sequence[str] = ()) -> DataFrame:
+    """Rows dealt out by a hash of customer_id and sorted by ``order`` and customer_id, however they were stored before.
 
     Seeded model fits sample by partition and position, so the same customers give the same model."""
-    return rows.repartition(fit_partitions(rows.count(), tasks), "customer_id").sortWithinPartitions("customer_id")
+    return rows.repartition(fit_partitions(rows.count(), tasks), "customer_id").sortWithinPartitions(*order, "customer_id")
 
 
 def fit_kmeans(features: DataFrame, cols: Sequence[str], k: int, seed: int, max_iter: int) -> PipelineModel:

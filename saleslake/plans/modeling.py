@@ -125,11 +125,15 @@ def run_clv_job(spark: SparkSession, tx: DataFrame, out_root: str, as_of: dt.dat
     target = clv.clv_target(feats).select("customer_id", "clv_12_months")
     data = clv.train_test_split(table.join(target, "customer_id"))
     data_path = f"{out_root}/clv_training_table"
-    data.write.mode("overwrite").parquet(data_path)
+    data.sortWithinPartitions(*clv.SIMILAR_ORDER).write.mode("overwrite").parquet(data_path)
     data = spark.read.parquet(data_path)
-    model = clv.train_clv_model(data.filter(F.col("split") == "train"))
+    model = clv.train_clv_model(data.filter(F.col("split") == "train"), order=clv.SIMILAR_ORDER)
     model_path = clv.save_model(model, f"{out_root}/clv_model")
-    scored = clv.predict_clv(model, data)
+    # Every customer passes 100 trees once; metrics and recommendations read the stored scores.
+    scored_path = f"{out_root}/clv_scored"
+    clv.predict_clv(model, data).select("customer_id", "split", "segment_label", "total_spent", "purchase_count", "clv_12_months",
+                                        "predicted_clv").write.mode("overwrite").parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
     metrics = clv.regression_metrics(scored)
     for row in metrics.collect():
         log.info("clv metrics %s", row.asDict())

@@ -136,3 +136,18 @@ def test_the_forest_is_fitted_on_few_partitions(spark, monkeypatch):
     monkeypatch.setattr(clv.Pipeline, "fit", lambda pipeline, rows: partitions.append(rows.rdd.getNumPartitions()))
     clv.train_clv_model(spark.range(60_000).selectExpr("string(id) AS customer_id"))
     assert partitions == [12]
+
+
+def test_similar_customers_stand_together_in_the_fit(spark, monkeypatch):
+    """Neighbours take the same branches of the trees, whatever order the customers arrive in."""
+    layout = []
+    monkeypatch.setattr(clv.Pipeline, "fit", lambda pipeline, rows: layout.extend(rows.rdd.glom().collect()))
+    rows = spark.range(5_000).selectExpr("string(id) AS customer_id", "int(id % 7) AS days_since_purchase", "double(id % 11) AS total_spent")
+    clv.train_clv_model(rows, order=clv.SIMILAR_ORDER)
+    places = [[(r.days_since_purchase, r.total_spent, r.customer_id) for r in part] for part in layout]
+    assert len(places) == 2 and sum(map(len, places)) == 5_000 and all(part == sorted(part) for part in places)
+
+
+@pytest.mark.parametrize("rows,partitions", [(0, 1), (5_000, 2), (60_000, 12), (2_399_999, 12), (7_700_000, 36)])
+def test_large_fits_leave_no_task_to_run_alone(rows, partitions):
+    assert segmentation.fit_partitions(rows, tasks=12) == partitions
